@@ -296,3 +296,26 @@ INTEGRITY_AUDIT_SQL = " UNION ALL ".join(
        for p, c, k in (("users", "posts", "userId"), ("users", "albums", "userId"),
                        ("users", "todos", "userId"), ("posts", "comments", "postId"),
                        ("albums", "photos", "albumId"))])
+
+
+#: Quantiles reported for body lengths.
+BODY_LENGTH_QUANTILES = (0.5, 0.9, 0.99)
+
+
+def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median and tail quantiles of post and comment body lengths.
+
+    ``percentile_approx`` keeps a bounded summary per task (accuracy 10,000,
+    so rank error at most n / 10,000) and returns lengths that occur in the data.
+    """
+    parts = []
+    for label in ("posts", "comments"):
+        df = scan_table(spark, root, label).where(F.col("body").isNotNull())
+        est = df.agg(F.percentile_approx(F.char_length("body"), list(BODY_LENGTH_QUANTILES), 10_000)
+                     .alias("__est"))
+        qs = F.array(*[F.lit(q).cast("double") for q in BODY_LENGTH_QUANTILES])
+        parts.append(est.select(F.lit(label).alias("type"),
+                                F.posexplode("__est").alias("__i", "__len"))
+                     .select("type", F.element_at(qs, F.col("__i") + 1).alias("q"),
+                             F.col("__len").cast("bigint").alias("length_est")))
+    return parts[0].unionByName(parts[1])
