@@ -42,111 +42,139 @@ _FOLD_SCHEMA = ("request_id long, client string, __t long, count long, limit lon
                 "window_start long")
 
 
+#: Limiter state: [count, window_end, violations, forget_at, blocked_until, window_start];
+#: times are epoch microseconds or None.
+def new_state() -> list:
+    return [0, None, 0, None, None, None]
+
+
+def step_windows(st: list, t: int, limit: int, span: int) -> tuple:
+    """Anchored windows only: a window opens at the first row at or after the last one's end."""
+    if st[5] is None or t >= st[5] + span:
+        st[5] = t
+        st[0] = 0
+    st[0] += 1
+    return st[0], 0, 0, 0, False, 0
+
+
+def step_memory(st: list, t: int, limit: int, span: int, tiers: Sequence[int]) -> tuple:
+    """In-process limiter with exact times; violations are never forgotten.
+
+    Returns ``(count, remaining, reset, retry_after, limited, tier)``.
+    """
+    blocked_until = st[4]
+    if blocked_until is not None and blocked_until > t:
+        return (st[0], max(0, limit - st[0]), blocked_until // _US,
+                -((t - blocked_until) // _US), True, 0)
+    if st[1] is None or st[1] <= t:
+        st[0] = 0
+        st[1] = t + span
+    st[0] += 1
+    if st[0] > limit:
+        st[2] += 1
+        tier = min(st[2], len(tiers))
+        block = tiers[tier - 1]
+        st[4] = t + block * _US
+        return st[0], 0, st[4] // _US, block, True, tier
+    return st[0], limit - st[0], st[1] // _US, 0, False, 0
+
+
+def step_shared(st: list, t: int, limit: int, span: int, tiers: Sequence[int], ttl_us: int) -> tuple:
+    """Shared-store limiter: whole-second windows, remaining times rounded to
+    whole seconds, violations forgotten ``ttl_us`` after the first one."""
+    blocked_until = st[4]
+    if blocked_until is not None and blocked_until - t >= _HALF_S:
+        left = (blocked_until - t + _HALF_S) // _US
+        shown = st[0] if (st[1] is not None and st[1] > t) else 0
+        return shown, 0, t // _US + left, left, True, 0
+    if st[1] is None or t >= st[1]:
+        st[0] = 0
+        st[1] = t + span
+    st[0] += 1
+    if st[3] is not None and t >= st[3]:
+        st[2] = 0
+        st[3] = None
+    if st[0] > limit:
+        st[2] += 1
+        if st[2] == 1:
+            st[3] = t + ttl_us
+        tier = min(st[2], len(tiers))
+        block = tiers[tier - 1]
+        st[4] = t + block * _US
+        return st[0], 0, t // _US + block, block, True, tier
+    left = (st[1] - t + _HALF_S) // _US
+    return st[0], max(0, limit - st[0]), t // _US + left, 0, False, 0
+
+
+def forgettable(st: list, now: int) -> bool:
+    """True when state holds nothing that could affect a row at or after ``now``:
+    the window has ended, no block is left, and violations are forgotten."""
+    window_over = st[1] is None or st[1] <= now
+    block_over = st[4] is None or st[4] - now < _HALF_S
+    violations_over = st[2] == 0 or (st[3] is not None and st[3] <= now)
+    return window_over and block_over and violations_over
+
+
+def stepper(mode: str, tiers: Sequence[int], ttl_us: int):
+    tiers = list(tiers)
+    if mode == "windows":
+        return step_windows
+    if mode == "memory":
+        return lambda st, t, limit, span: step_memory(st, t, limit, span, tiers)
+    return lambda st, t, limit, span: step_shared(st, t, limit, span, tiers, ttl_us)
+
+
 def _fold(batches: Iterator[pd.DataFrame], mode: str, tiers: Sequence[int],
           ttl_us: int, carry: Sequence[str] = ()) -> Iterator[pd.DataFrame]:
     """Transition function over rows sorted by (client, time, request_id)."""
-    tiers = list(tiers)
-    n_tiers = len(tiers)
+    step = stepper(mode, tiers, ttl_us)
     current = None
     last_id = None
-    count = viol = 0
-    window_end = blocked_until = forget_at = window_start = None
+    st = new_state()
     for pdf in batches:
         clients = pdf["client"].tolist()
         times = pdf["__t"].tolist()
         ids = pdf["request_id"].tolist()
         limits = pdf["limit"].tolist()
         windows = pdf["__w"].tolist()
-        o_id, o_client, o_t, o_count, o_limit, o_rem, o_reset, o_retry, o_lim, o_tier, o_ws = (
-            [], [], [], [], [], [], [], [], [], [], [])
+        cols = {k: [] for k in ("request_id", "client", "__t", "count", "limit", "remaining",
+                                "reset", "retry_after", "limited", "tier", "window_start")}
         kept = []
         for i in range(len(ids)):
             client = clients[i]
             if client != current:
                 current = client
                 last_id = None
-                count = viol = 0
-                window_end = blocked_until = forget_at = window_start = None
+                st = new_state()
             rid = ids[i]
             if rid == last_id:
                 continue
             last_id = rid
             t = times[i]
-            limit = limits[i]
-            span = windows[i]
-            tier = 0
-            if mode == "windows":
-                if window_start is None or t >= window_start + span:
-                    window_start = t
-                    count = 0
-                count += 1
-                rep_count, remaining, reset, retry, limited = count, 0, 0, 0, False
-            elif mode == "memory":
-                if blocked_until is not None and blocked_until > t:
-                    rep_count = count
-                    remaining = max(0, limit - count)
-                    reset = blocked_until // _US
-                    retry = -((t - blocked_until) // _US)
-                    limited = True
-                else:
-                    if window_end is None or window_end <= t:
-                        count = 0
-                        window_end = t + span
-                    count += 1
-                    rep_count = count
-                    if count > limit:
-                        viol += 1
-                        tier = min(viol, n_tiers)
-                        block = tiers[tier - 1]
-                        blocked_until = t + block * _US
-                        remaining, reset, retry, limited = 0, blocked_until // _US, block, True
-                    else:
-                        remaining, reset, retry, limited = limit - count, window_end // _US, 0, False
-            else:
-                if blocked_until is not None and blocked_until - t >= _HALF_S:
-                    left = (blocked_until - t + _HALF_S) // _US
-                    rep_count = count if (window_end is not None and window_end > t) else 0
-                    remaining, reset, retry, limited = 0, t // _US + left, left, True
-                else:
-                    if window_end is None or t >= window_end:
-                        count = 0
-                        window_end = t + span
-                    count += 1
-                    rep_count = count
-                    if forget_at is not None and t >= forget_at:
-                        viol = 0
-                        forget_at = None
-                    if count > limit:
-                        viol += 1
-                        if viol == 1:
-                            forget_at = t + ttl_us
-                        tier = min(viol, n_tiers)
-                        block = tiers[tier - 1]
-                        blocked_until = t + block * _US
-                        remaining, reset, retry, limited = 0, t // _US + block, block, True
-                    else:
-                        left = (window_end - t + _HALF_S) // _US
-                        remaining = max(0, limit - count)
-                        reset, retry, limited = t // _US + left, 0, False
+            count, remaining, reset, retry, limited, tier = step(st, t, limits[i], windows[i])
             kept.append(i)
-            o_id.append(rid)
-            o_client.append(client)
-            o_t.append(t)
-            o_count.append(rep_count)
-            o_limit.append(limit)
-            o_rem.append(remaining)
-            o_reset.append(reset)
-            o_retry.append(retry)
-            o_lim.append(limited)
-            o_tier.append(tier)
-            o_ws.append(window_start if mode == "windows" else None)
+            cols["request_id"].append(rid)
+            cols["client"].append(client)
+            cols["__t"].append(t)
+            cols["count"].append(count)
+            cols["limit"].append(limits[i])
+            cols["remaining"].append(remaining)
+            cols["reset"].append(reset)
+            cols["retry_after"].append(retry)
+            cols["limited"].append(limited)
+            cols["tier"].append(tier)
+            cols["window_start"].append(st[5] if mode == "windows" else None)
         out = pd.DataFrame({
-            "request_id": pd.array(o_id, dtype="int64"), "client": o_client,
-            "__t": pd.array(o_t, dtype="int64"), "count": pd.array(o_count, dtype="int64"),
-            "limit": pd.array(o_limit, dtype="int64"), "remaining": pd.array(o_rem, dtype="int64"),
-            "reset": pd.array(o_reset, dtype="int64"), "retry_after": pd.array(o_retry, dtype="int64"),
-            "limited": pd.array(o_lim, dtype="bool"), "tier": pd.array(o_tier, dtype="int64"),
-            "window_start": pd.array(o_ws, dtype="Int64")})
+            "request_id": pd.array(cols["request_id"], dtype="int64"), "client": cols["client"],
+            "__t": pd.array(cols["__t"], dtype="int64"),
+            "count": pd.array(cols["count"], dtype="int64"),
+            "limit": pd.array(cols["limit"], dtype="int64"),
+            "remaining": pd.array(cols["remaining"], dtype="int64"),
+            "reset": pd.array(cols["reset"], dtype="int64"),
+            "retry_after": pd.array(cols["retry_after"], dtype="int64"),
+            "limited": pd.array(cols["limited"], dtype="bool"),
+            "tier": pd.array(cols["tier"], dtype="int64"),
+            "window_start": pd.array(cols["window_start"], dtype="Int64")})
         for name in carry:
             out[name] = pdf[name].iloc[kept].reset_index(drop=True)
         yield out
