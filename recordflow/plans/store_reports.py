@@ -14,6 +14,7 @@ from recordflow.functions.text import preview
 from recordflow.model import RESOURCES, SETTINGS, Relation
 from recordflow.operators import reports
 from recordflow.operators.query import top_k
+from recordflow.operators.records import mask_sensitive
 from recordflow.sources.tables import scan_table
 
 #: Setting keys whose values are never shown.
@@ -211,16 +212,10 @@ SELECT 'albums', 'userId', a.userId FROM albums a
  WHERE NOT EXISTS (SELECT 1 FROM users u WHERE u.id = a.userId)"""
 
 
-def mask_values(df: DataFrame, key_col: str, value_col: str, keys) -> DataFrame:
-    """Replace the value with ``***`` where the key is exactly one of ``keys``."""
-    return df.withColumn(value_col, F.when(F.col(key_col).isin(list(keys)), F.lit("***"))
-                         .otherwise(F.col(value_col)))
-
-
 def settings_masked(spark: SparkSession, root: str) -> DataFrame:
     """The settings table with sensitive values hidden."""
     df = scan_table(spark, root, "settings")
-    return mask_values(df, "key", "value", SENSITIVE_SETTING_KEYS).select(*SETTINGS.columns)
+    return mask_sensitive(df, "key", "value", SENSITIVE_SETTING_KEYS).select(*SETTINGS.columns)
 
 
 SETTINGS_MASKED_SQL = """
