@@ -69,24 +69,25 @@ def validate_key_values(df: DataFrame, rules: Mapping[str, KeyRule], key: str =
     integer, as_text, lowered = F.col("__int"), F.col("__text"), F.col("__lower")
     scalar = kind.isin("boolean", "number", "string")
 
-    value = F.lit(None).cast("string")
-    for name, rule in rules.items():
-        if rule.kind == "boolean":
-            v = (F.when(kind == "boolean",
-                        F.when(F.col("__bool"), F.lit("true")).otherwise(F.lit("false")))
-                 .when((kind == "string") & lowered.isin("true", "false"), lowered))
-        elif rule.kind == "integer":
-            ok = integer.isNotNull()
-            if rule.min_value is not None:
-                ok = ok & (integer >= F.lit(rule.min_value))
-            if rule.max_value is not None:
-                ok = ok & (integer <= F.lit(rule.max_value))
-            v = F.when(ok, integer.cast("string"))
-        elif rule.kind == "text":
-            v = F.when(as_text != "", as_text)
-        else:
-            v = as_text
-        value = F.when(k == name, v).otherwise(value)
+    # Rule lookups are literal maps, so the expression size does not grow with the key count.
+    def lookup(values: dict) -> Column:
+        pairs = []
+        for name, v in values.items():
+            pairs += [F.lit(name), F.lit(v)]
+        return F.try_element_at(F.create_map(*pairs), k) if pairs else F.lit(None)
+
+    rule_kind = lookup({n: r.kind for n, r in rules.items()})
+    low = lookup({n: r.min_value for n, r in rules.items() if r.min_value is not None})
+    high = lookup({n: r.max_value for n, r in rules.items() if r.max_value is not None})
+    boolean_value = (F.when(kind == "boolean",
+                            F.when(F.col("__bool"), F.lit("true")).otherwise(F.lit("false")))
+                     .when((kind == "string") & lowered.isin("true", "false"), lowered))
+    in_range = (integer.isNotNull() & (low.isNull() | (integer >= low))
+                & (high.isNull() | (integer <= high)))
+    value = (F.when(rule_kind == "boolean", boolean_value)
+             .when(rule_kind == "integer", F.when(in_range, integer.cast("string")))
+             .when(rule_kind == "text", F.when(as_text != "", as_text))
+             .when(rule_kind == "optional_text", as_text))
     known = k.isin(list(rules))
     staged = staged.withColumn("__value", value)
     reason = (F.when(~F.coalesce(known, F.lit(False)), F.lit("unknown_key"))
@@ -101,13 +102,20 @@ def latest_valid(validated: DataFrame, entity: str, key: str = "key",
                  order: Sequence[str] = ("received_at", "update_id")) -> DataFrame:
     """The latest accepted value per (entity, key), by ``order`` descending.
 
-    ``max_by`` over a struct of the order columns keeps the aggregation
-    partial on the map side, so a very active entity only ships one row per
-    key and task.
+    ``max_by`` over a struct of the order columns picks the winner in one
+    aggregation; rows are shuffled once on ``(entity, key)``, so even a very
+    active entity spreads over its keys.
     """
-    ok = validated.where(F.col("reason").isNull())
-    winner = F.max_by(F.struct("value", *order), F.struct(*order))
-    return (ok.groupBy(entity, key).agg(winner.alias("__w"))
+    # Rejected rows get a null ordering, which max_by skips; filtering on the
+    # computed reason instead would inline the whole validation into the filter.
+    accepted = F.col("reason").isNull()
+    ok = validated.select(entity, key, "value", *order, "reason")
+    winner = F.max_by(F.when(accepted, F.struct("value", *order)),
+                      F.when(accepted, F.struct(*order)))
+    # The aggregate sorts; shuffling on the group keys first keeps the parsing
+    # projection in the map stage, and the aggregation reuses this partitioning.
+    return (ok.repartition(entity, key).groupBy(entity, key).agg(winner.alias("__w"))
+            .where(F.col("__w").isNotNull())
             .select(entity, key, F.col("__w.value").alias("value"),
                     *[F.col(f"__w.{c}").alias(c) for c in order]))
 
