@@ -2,11 +2,12 @@
 
 Each decision depends on all earlier decisions of the same client (window
 starts, counts, escalating blocks), so no window frame expresses it.  The log
-is hash-partitioned by client and sorted within partitions by
-``(client, ts, request_id)``; ``mapInPandas`` then streams every partition
-through one pure transition function, carrying the current client's state
-from one Arrow batch to the next.  No client's rows are ever gathered in
-memory at once, however hot the client, and the work is one shuffle.
+is range-partitioned and sorted by ``(client, ts, request_id)``;
+``mapInPandas`` then streams every partition through one pure transition
+function, carrying the current client's state from one Arrow batch to the
+next.  No client's rows are ever gathered in memory at once, and a client
+that holds a large share of the log is split over many partitions whose
+states are chained exactly (see :func:`run_fold`).
 
 Repeated deliveries (same ``request_id``) end up adjacent after the sort and
 are skipped by the fold, so the fold needs no separate de-duplication shuffle.
@@ -26,6 +27,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +41,8 @@ DECISION_COLUMNS = ["request_id", "client", "ts", "count", "limit", "remaining",
 
 _FOLD_SCHEMA = ("request_id long, client string, __t long, count long, limit long, "
                 "remaining long, reset long, retry_after long, limited boolean, tier long, "
-                "window_start long")
+                "window_start long, __summary boolean, __part long, __first string, "
+                "__s0 long, __s1 long, __s2 long, __s3 long, __s4 long, __s5 long")
 
 
 #: Limiter state: [count, window_end, violations, forget_at, blocked_until, window_start];
@@ -48,6 +51,12 @@ def new_state() -> list:
     return [0, None, 0, None, None, None]
 
 
+def _violation_cap(tiers: Sequence[int]) -> int:
+    """Violations beyond the last tier behave alike; storing at most this many
+    keeps equivalent states equal (and the first-violation test intact)."""
+    return max(1, len(tiers) - 1)
+
+
 def step_windows(st: list, t: int, limit: int, span: int) -> tuple:
     """Anchored windows only: a window opens at the first row at or after the last one's end."""
     if st[5] is None or t >= st[5] + span:
@@ -73,6 +82,7 @@ def step_memory(st: list, t: int, limit: int, span: int, tiers: Sequence[int]) -
     if st[0] > limit:
         st[2] += 1
         tier = min(st[2], len(tiers))
+        st[2] = min(st[2], _violation_cap(tiers))
         block = tiers[tier - 1]
         st[4] = t + block * _US
         return st[0], 0, st[4] // _US, block, True, tier
@@ -99,6 +109,7 @@ def step_shared(st: list, t: int, limit: int, span: int, tiers: Sequence[int], t
         if st[2] == 1:
             st[3] = t + ttl_us
         tier = min(st[2], len(tiers))
+        st[2] = min(st[2], _violation_cap(tiers))
         block = tiers[tier - 1]
         st[4] = t + block * _US
         return st[0], 0, t // _US + block, block, True, tier
@@ -125,13 +136,30 @@ def stepper(mode: str, tiers: Sequence[int], ttl_us: int):
 
 
 def _fold(batches: Iterator[pd.DataFrame], mode: str, tiers: Sequence[int],
-          ttl_us: int, carry: Sequence[str] = ()) -> Iterator[pd.DataFrame]:
-    """Transition function over rows sorted by (client, time, request_id)."""
+          ttl_us: int, carry: Sequence[str] = (),
+          starts: dict | None = None, decisions: bool = True) -> Iterator[pd.DataFrame]:
+    """Transition function over one partition sorted by (client, time, request_id).
+
+    ``starts`` maps a partition number to ``(client, state)``: the state its
+    first client continues from.  After the rows, one summary row reports the
+    partition's first and last client and the state after its last row.  With
+    ``decisions`` false only the summary row is produced.
+    """
     step = stepper(mode, tiers, ttl_us)
     current = None
     last_id = None
     st = new_state()
+    part = first_client = None
     for pdf in batches:
+        if len(pdf) == 0:
+            continue
+        if part is None:
+            part = int(pdf["__part"].iloc[0])
+            first_client = pdf["client"].iloc[0]
+            begin = (starts or {}).get(part)
+            if begin is not None and begin[0] == first_client:
+                current = first_client
+                st = list(begin[1])
         clients = pdf["client"].tolist()
         times = pdf["__t"].tolist()
         ids = pdf["request_id"].tolist()
@@ -174,10 +202,28 @@ def _fold(batches: Iterator[pd.DataFrame], mode: str, tiers: Sequence[int],
             "retry_after": pd.array(cols["retry_after"], dtype="int64"),
             "limited": pd.array(cols["limited"], dtype="bool"),
             "tier": pd.array(cols["tier"], dtype="int64"),
-            "window_start": pd.array(cols["window_start"], dtype="Int64")})
+            "window_start": pd.array(cols["window_start"], dtype="Int64"),
+            "__summary": pd.array([False] * len(kept), dtype="bool"),
+            "__part": pd.array([part] * len(kept), dtype="int64"),
+            "__first": [None] * len(kept),
+            **{f"__s{i}": pd.array([None] * len(kept), dtype="Int64") for i in range(6)}})
+        if not decisions:
+            continue
         for name in carry:
             out[name] = pdf[name].iloc[kept].reset_index(drop=True)
         yield out
+    if part is not None:
+        summary = {c: pd.array([None], dtype="Int64") for c in
+                   ("request_id", "__t", "count", "limit", "remaining", "reset", "retry_after", "tier",
+                    "window_start")}
+        summary.update({"client": [current], "limited": pd.array([None], dtype="boolean"),
+                        "__summary": [True], "__part": pd.array([part], dtype="int64"),
+                        "__first": [first_client]})
+        for i in range(6):
+            summary[f"__s{i}"] = pd.array([st[i]], dtype="Int64")
+        for name in carry:
+            summary[name] = [None]
+        yield pd.DataFrame(summary)
 
 
 def _window_us(mode: str, window_ms: Column) -> Column:
@@ -196,6 +242,16 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
     the decision columns plus ``tier`` (the block tier of a violation, else 0)
     and ``window_start`` (``windows`` mode).  ``carry`` names extra string
     columns passed through unchanged, for reports that group decisions by them.
+
+    Rows are range-partitioned on ``(client, ts, request_id)``, so a client
+    holding a large share of the log spans many partitions and only the first
+    client of a partition can continue from the previous one.  Every partition
+    is folded in parallel, first from fresh states; then each continuing
+    partition is folded again from the end state of the partition before it,
+    until no start state changes.  These passes report only end states (one
+    row per partition, a bounded broadcast); a final pass produces the
+    decisions.  Histories resynchronise after each block, so the passes stop
+    quickly, and the result is exact whatever the number of passes.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -204,18 +260,40 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
         "request_id", "client", F.unix_micros(F.col("ts")).alias("__t"),
         F.col("limit").cast("bigint").alias("limit"), _window_us(mode, wcol).alias("__w"),
         *carry)
-    ordered = prepared.repartition(n, "client").sortWithinPartitions("client", "__t", "request_id")
+    # After the range shuffle every partition's content and order are fixed
+    # (the bounds are computed once; the sort orders all but identical copies),
+    # so a lost cached block is rebuilt identically from lineage.
+    ordered = (prepared.repartitionByRange(n, "client", "__t", "request_id")
+               .sortWithinPartitions("client", "__t", "request_id")
+               .persist(StorageLevel.MEMORY_AND_DISK))
+    framed = ordered.withColumn("__part", F.spark_partition_id())
     tiers = tuple(policy.block_seconds)
     ttl_us = policy.violation_ttl_s * _US
-
     carry = tuple(carry)
-
-    def fold(batches):
-        return _fold(batches, mode, tiers, ttl_us, carry)
-
     schema = _FOLD_SCHEMA + "".join(f", {c} string" for c in carry)
-    out = ordered.mapInPandas(fold, schema)
-    return out.select(
+
+    def folder(known: dict, decisions: bool):
+        def fold(batches):
+            return _fold(batches, mode, tiers, ttl_us, carry, known, decisions)
+        return fold
+
+    # Passes that only report end states, until every start state is settled.
+    starts: dict[int, tuple] = {}
+    while True:
+        ends = sorted(framed.mapInPandas(folder(dict(starts), False), schema)
+                      .select("__part", "__first", "client", *[f"__s{i}" for i in range(6)])
+                      .collect(), key=lambda r: r["__part"])
+        following: dict[int, tuple] = {}
+        for before, after in zip(ends, ends[1:]):
+            if before["client"] == after["__first"]:
+                following[after["__part"]] = (
+                    after["__first"], tuple(before[f"__s{i}"] for i in range(6)))
+        if following == starts:
+            break
+        starts = following
+    out = framed.mapInPandas(folder(dict(starts), True), schema)
+    decisions = out.where(~F.col("__summary"))
+    return decisions.select(
         "request_id", "client", F.timestamp_micros("__t").alias("ts"), "count", "limit",
         "remaining", "reset", "retry_after", "limited", "tier",
         F.timestamp_micros("window_start").alias("window_start"), *carry)

@@ -173,3 +173,24 @@ def test_heavy_clients(spark, sf001, logs):
             assert c not in got
     for c, s in got.items():
         assert abs(s - counts[c] / total) <= 0.001
+
+
+@pytest.mark.parametrize("mode", ["memory", "shared", "windows"])
+def test_fold_is_exact_when_clients_span_many_partitions(spark, sf001, logs, mode):
+    """With 64 partitions the busiest clients are split; chained states must agree."""
+    from recordflow.operators import rate_limit
+
+    metered = _metered(logs(sf001))
+    rows = T.metered_requests(spark, sf001)
+    out = rate_limit.run_fold(rows, mode, partitions=64)
+    if mode == "windows":
+        expected = brute.anchored_windows(metered)
+        got = {r.request_id: (brute.us(r.window_start.replace(tzinfo=dt.timezone.utc)), r["count"])
+               for r in out.collect()}
+    else:
+        oracle = brute.decisions_memory if mode == "memory" else brute.decisions_shared
+        expected = {k: v[:6] for k, v in oracle(metered).items()}
+        got = _decisions(out)
+    assert got == expected
+    top = max(sum(1 for r in metered if r["client"] == c) for c in {r["client"] for r in metered})
+    assert top > len(metered) / 64
