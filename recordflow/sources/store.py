@@ -42,6 +42,11 @@ def _folder(store: str, number: int) -> str:
     return f"{store.rstrip('/')}/v{number:08d}"
 
 
+def committed_versions(spark: SparkSession, store: str) -> list[str]:
+    """Folders of all committed versions, oldest first."""
+    return [_folder(store, n) for n, ok in _versions(spark, store) if ok]
+
+
 def current_version(spark: SparkSession, store: str) -> str | None:
     """Folder of the highest committed version, or None for an empty store."""
     committed = [n for n, ok in _versions(spark, store) if ok]
@@ -57,15 +62,39 @@ def read_store(spark: SparkSession, store: str, names: Iterable[str]) -> dict[st
 
 
 def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame],
-                  order: Iterable[Iterable[str]]) -> str:
-    """Write all tables, level by level in ``order``, into a new version, then commit it."""
+                  order: Iterable[Iterable[str]], tag: str | None = None,
+                  extra: dict[str, DataFrame] | None = None) -> str:
+    """Write all tables, level by level in ``order``, into a new version, then commit it.
+
+    ``tag`` is recorded in the commit marker (for example the stream batch that
+    produced the version); ``extra`` tables are written alongside.
+    """
     existing = _versions(spark, store)
     number = (existing[-1][0] + 1) if existing else 1
     folder = _folder(store, number)
     for level in order:
         for name in level:
             tables[name].write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+    for name, df in (extra or {}).items():
+        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
     fs, _, jvm = _fs(spark, folder)
     stream = fs.create(jvm.org.apache.hadoop.fs.Path(folder, MARKER), False)
+    if tag is not None:
+        stream.write(bytearray(tag.encode("utf-8")))
     stream.close()
     return folder
+
+
+def version_tag(spark: SparkSession, folder: str) -> str | None:
+    """The tag written in a committed version's marker, if any."""
+    fs, _, jvm = _fs(spark, folder)
+    marker = jvm.org.apache.hadoop.fs.Path(folder, MARKER)
+    if not fs.exists(marker):
+        return None
+    stream = fs.open(marker)
+    try:
+        reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
+        line = reader.readLine()
+    finally:
+        stream.close()
+    return line or None
