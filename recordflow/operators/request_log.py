@@ -21,9 +21,20 @@ BROADCAST_POLICY_ROWS = 1_000
 _BUCKET_US = 86_400 * 1_000_000
 
 
-def dedupe_deliveries(log: DataFrame, key: str = "request_id") -> DataFrame:
-    """One row per request: repeated deliveries are exact copies sharing ``key``."""
-    return log.dropDuplicates([key])
+#: Raw log columns the enrichment reads.
+RAW_COLUMNS = ("request_id", "ts", "peer_ip", "x_forwarded_for", "x_real_ip", "method", "path")
+
+
+def dedupe_deliveries(log: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """One row per request, keeping ``columns`` (all when None).
+
+    Repeated deliveries are exact copies, so ``distinct`` over the projected
+    columns keeps one row per request.  It plans as a hash aggregate that
+    de-duplicates map-side before the shuffle; ``dropDuplicates`` on the key
+    would keep ``first()`` of every string column and fall back to sorting.
+    """
+    rows = log.select(*columns) if columns else log
+    return rows.distinct()
 
 
 def client_columns(peer: Column, forwarded: Column, real_ip: Column,
@@ -108,7 +119,7 @@ def enrich_requests(log: DataFrame, policy: RatePolicy = RatePolicy(),
     Columns ``request_id, ts, client, path_norm, cost, limit, metered`` plus the
     raw ``method`` and ``path`` for reports.
     """
-    rows = dedupe_deliveries(log) if dedupe else log
+    rows = dedupe_deliveries(log, RAW_COLUMNS) if dedupe else log
     client, _ = client_columns(F.col("peer_ip"), F.col("x_forwarded_for"), F.col("x_real_ip"),
                                policy.trusted_proxies)
     cost = cost_of(F.col("method"))

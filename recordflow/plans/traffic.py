@@ -38,14 +38,15 @@ def _utc_day(ts: str = "ts"):
 
 def resolve_client_ip(spark: SparkSession, root: str) -> DataFrame:
     """Client address and its source for every request."""
-    log = request_log.dedupe_deliveries(_requests(spark, root))
+    log = request_log.dedupe_deliveries(_requests(spark, root),
+                                        ["request_id", "peer_ip", "x_forwarded_for", "x_real_ip"])
     return request_log.resolve_client_ip(log, _POLICY.trusted_proxies).select(
         "request_id", "client", "source")
 
 
 def tag_trusted_networks(spark: SparkSession, root: str) -> DataFrame:
     """Whether each request's peer is on a trust list with plain addresses and networks."""
-    log = request_log.dedupe_deliveries(_requests(spark, root))
+    log = request_log.dedupe_deliveries(_requests(spark, root), ["request_id", "peer_ip"])
     peer = log.select("request_id", normalize_ip(F.col("peer_ip")).alias("peer"))
     return request_log.tag_trusted(peer, "peer", NETWORK_TRUST_LIST)
 
@@ -58,7 +59,7 @@ def enrich_request_log(spark: SparkSession, root: str) -> DataFrame:
 
 def attach_policy(spark: SparkSession, root: str) -> DataFrame:
     """The rate-limit policy in force at each request's time."""
-    log = request_log.dedupe_deliveries(_requests(spark, root)).select("request_id", "ts")
+    log = request_log.dedupe_deliveries(_requests(spark, root), ["request_id", "ts"])
     history = scan_table(spark, root, "policy_changes")
     return request_log.attach_policy(log, history, _POLICY)
 
@@ -195,7 +196,7 @@ def approx_heavy_clients(spark: SparkSession, root: str, threshold: float = 0.01
     threshold and half of it, which separates the two with the counts exact.
     """
     rows = metered_requests(spark, root)
-    per_client = rows.select("request_id", "client").dropDuplicates(["request_id"]) \
+    per_client = rows.select("request_id", "client").distinct() \
         .groupBy("client").agg(F.count(F.lit(1)).alias("n"))
     total = per_client.agg(F.sum("n")).scalar()
     cut = 0.75 * threshold
