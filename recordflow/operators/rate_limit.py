@@ -41,8 +41,10 @@ DECISION_COLUMNS = ["request_id", "client", "ts", "count", "limit", "remaining",
 
 _FOLD_SCHEMA = ("request_id long, client string, __t long, count long, limit long, "
                 "remaining long, reset long, retry_after long, limited boolean, tier long, "
-                "window_start long, __summary boolean, __part long, __first string, "
-                "__s0 long, __s1 long, __s2 long, __s3 long, __s4 long, __s5 long")
+                "window_start long")
+#: A partition's summary row has a null request_id, the partition number in
+#: ``__t``, its last client in ``client`` and the state in these columns.
+_STATE_COLUMNS = ("count", "limit", "remaining", "reset", "retry_after", "tier")
 
 
 #: Limiter state: [count, window_end, violations, forget_at, blocked_until, window_start];
@@ -146,6 +148,8 @@ def _fold(batches: Iterator[pd.DataFrame], mode: str, tiers: Sequence[int],
     ``decisions`` false only the summary row is produced.
     """
     step = stepper(mode, tiers, ttl_us)
+    out_columns = ("request_id", "client", "__t", "count", "limit", "remaining", "reset",
+                   "retry_after", "limited", "tier", "window_start", *carry)
     current = None
     last_id = None
     st = new_state()
@@ -202,28 +206,22 @@ def _fold(batches: Iterator[pd.DataFrame], mode: str, tiers: Sequence[int],
             "retry_after": pd.array(cols["retry_after"], dtype="int64"),
             "limited": pd.array(cols["limited"], dtype="bool"),
             "tier": pd.array(cols["tier"], dtype="int64"),
-            "window_start": pd.array(cols["window_start"], dtype="Int64"),
-            "__summary": pd.array([False] * len(kept), dtype="bool"),
-            "__part": pd.array([part] * len(kept), dtype="int64"),
-            "__first": [None] * len(kept),
-            **{f"__s{i}": pd.array([None] * len(kept), dtype="Int64") for i in range(6)}})
+            "window_start": pd.array(cols["window_start"], dtype="Int64")})
         if not decisions:
             continue
         for name in carry:
             out[name] = pdf[name].iloc[kept].reset_index(drop=True)
         yield out
     if part is not None:
-        summary = {c: pd.array([None], dtype="Int64") for c in
-                   ("request_id", "__t", "count", "limit", "remaining", "reset", "retry_after", "tier",
-                    "window_start")}
-        summary.update({"client": [current], "limited": pd.array([None], dtype="boolean"),
-                        "__summary": [True], "__part": pd.array([part], dtype="int64"),
-                        "__first": [first_client]})
-        for i in range(6):
-            summary[f"__s{i}"] = pd.array([st[i]], dtype="Int64")
+        summary = {"request_id": pd.array([None], dtype="Int64"), "client": [current],
+                   "__t": pd.array([part], dtype="Int64"),
+                   "limited": pd.array([None], dtype="boolean"),
+                   "window_start": pd.array([None], dtype="Int64")}
+        for i, name in enumerate(_STATE_COLUMNS):
+            summary[name] = pd.array([st[i]], dtype="Int64")
         for name in carry:
             summary[name] = [None]
-        yield pd.DataFrame(summary)
+        yield pd.DataFrame(summary)[list(out_columns)]
 
 
 def _window_us(mode: str, window_ms: Column) -> Column:
@@ -262,11 +260,19 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
         *carry)
     # After the range shuffle every partition's content and order are fixed
     # (the bounds are computed once; the sort orders all but identical copies),
-    # so a lost cached block is rebuilt identically from lineage.
+    # so a lost cached block is rebuilt identically from lineage.  The input is
+    # cached only while the range bounds are sampled and the partitions built.
+    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
     ordered = (prepared.repartitionByRange(n, "client", "__t", "request_id")
                .sortWithinPartitions("client", "__t", "request_id")
                .persist(StorageLevel.MEMORY_AND_DISK))
     framed = ordered.withColumn("__part", F.spark_partition_id())
+    # First and last client per partition, by a JVM aggregate (one row per partition).
+    bounds = sorted(framed.groupBy("__part").agg(F.min("client").alias("lo"),
+                                                 F.max("client").alias("hi")).collect(),
+                    key=lambda r: r["__part"])
+    prepared.unpersist()
+    feeders = [a["__part"] for a, b in zip(bounds, bounds[1:]) if a["hi"] == b["lo"]]
     tiers = tuple(policy.block_seconds)
     ttl_us = policy.violation_ttl_s * _US
     carry = tuple(carry)
@@ -277,22 +283,22 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
             return _fold(batches, mode, tiers, ttl_us, carry, known, decisions)
         return fold
 
-    # Passes that only report end states, until every start state is settled.
+    # Passes over the partitions whose last client continues in the next
+    # partition, reporting only end states, until every start state is settled.
     starts: dict[int, tuple] = {}
-    while True:
-        ends = sorted(framed.mapInPandas(folder(dict(starts), False), schema)
-                      .select("__part", "__first", "client", *[f"__s{i}" for i in range(6)])
-                      .collect(), key=lambda r: r["__part"])
-        following: dict[int, tuple] = {}
-        for before, after in zip(ends, ends[1:]):
-            if before["client"] == after["__first"]:
-                following[after["__part"]] = (
-                    after["__first"], tuple(before[f"__s{i}"] for i in range(6)))
+    next_part = {a["__part"]: b["__part"] for a, b in zip(bounds, bounds[1:])}
+    while feeders:
+        ends = (framed.where(F.col("__part").isin(feeders))
+                .mapInPandas(folder(dict(starts), False), schema)
+                .where(F.col("request_id").isNull())
+                .select("__t", "client", *_STATE_COLUMNS).collect())
+        following = {next_part[r["__t"]]: (r["client"], tuple(r[c] for c in _STATE_COLUMNS))
+                     for r in ends}
         if following == starts:
             break
         starts = following
     out = framed.mapInPandas(folder(dict(starts), True), schema)
-    decisions = out.where(~F.col("__summary"))
+    decisions = out.where(F.col("request_id").isNotNull())
     return decisions.select(
         "request_id", "client", F.timestamp_micros("__t").alias("ts"), "count", "limit",
         "remaining", "reset", "retry_after", "limited", "tier",

@@ -28,6 +28,16 @@ def _requests(spark: SparkSession, root: str) -> DataFrame:
     return scan_table(spark, root, "requests")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows when the scan yields fewer tasks than the cluster has
+    cores (a small or single-row-group input), so per-row parsing runs in parallel.
+    Large inputs already arrive in many splits and are left as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def _hour_start(ts: str = "ts"):
     return F.timestamp_micros(F.floor(F.unix_micros(F.col(ts)) / _HOUR_US) * _HOUR_US)
 
@@ -67,7 +77,7 @@ def attach_policy(spark: SparkSession, root: str) -> DataFrame:
 def metered_requests(spark: SparkSession, root: str, carry=()) -> DataFrame:
     """Metered rows of the enriched log.  Repeated deliveries are left in; the
     limiter fold skips them, which saves a de-duplication shuffle."""
-    enriched = request_log.enrich_requests(_requests(spark, root), _POLICY, dedupe=False)
+    enriched = request_log.enrich_requests(spread(_requests(spark, root)), _POLICY, dedupe=False)
     if "endpoint" in carry:
         enriched = enriched.withColumn("endpoint", request_log.endpoint_of(F.col("path_norm")))
     return enriched.where(F.col("metered"))
@@ -96,7 +106,7 @@ def rate_limit_with_decay(spark: SparkSession, root: str) -> DataFrame:
 
 def rate_limit_under_policy_history(spark: SparkSession, root: str) -> DataFrame:
     """Limiter decisions with each request judged by the policy in force at its time."""
-    enriched = request_log.enrich_requests(_requests(spark, root), _POLICY, dedupe=False)
+    enriched = request_log.enrich_requests(spread(_requests(spark, root)), _POLICY, dedupe=False)
     history = scan_table(spark, root, "policy_changes")
     with_policy = request_log.attach_policy(enriched.where(F.col("metered")), history, _POLICY)
     rows = (with_policy.where(F.col("enabled"))
