@@ -314,3 +314,71 @@ def approx_body_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
                      .select("type", F.element_at(qs, F.col("__i") + 1).alias("q"),
                              F.col("__len").cast("bigint").alias("length_est")))
     return parts[0].unionByName(parts[1])
+
+
+def username_case_collisions(spark: SparkSession, root: str) -> DataFrame:
+    """Usernames that are distinct as stored but equal once lower-cased.
+
+    Uniqueness is checked exactly, so such accounts load without conflict, yet
+    they are easy to confuse.  One row per lower-cased name with more than one
+    spelling: the spellings (sorted) and the number of user rows.
+    """
+    users = scan_table(spark, root, "users").where(F.col("username").isNotNull())
+    groups = users.groupBy(F.lower("username").alias("folded")).agg(
+        F.array_sort(F.collect_set("username")).alias("usernames"),
+        F.count(F.lit(1)).alias("users"))
+    return groups.where(F.size("usernames") > 1)
+
+
+USERNAME_CASE_COLLISIONS_SQL = """
+SELECT lower(username) AS folded, list_sort(list_distinct(list(username))) AS usernames,
+       COUNT(*) AS users
+FROM users WHERE username IS NOT NULL
+GROUP BY lower(username) HAVING COUNT(DISTINCT username) > 1"""
+
+
+def comment_email_domains(spark: SparkSession, root: str) -> DataFrame:
+    """Comment rows and distinct posts per email domain, domains compared in lower case.
+
+    The domain is the text after the last ``@`` of the email with surrounding
+    spaces removed; emails without ``@`` and null emails form the null group.
+    """
+    comments = scan_table(spark, root, "comments")
+    email = F.trim(F.col("email"))
+    domain = F.when(F.contains(email, F.lit("@")),
+                    F.lower(F.regexp_extract(email, "@([^@]*)\\z", 1)))
+    return comments.groupBy(domain.alias("domain")).agg(
+        F.count(F.lit(1)).alias("comments"), F.count_distinct("postId").alias("posts"))
+
+
+COMMENT_EMAIL_DOMAINS_SQL = r"""
+SELECT CASE WHEN contains(trim(email), '@')
+            THEN lower(regexp_extract(trim(email), '@([^@]*)\z', 1)) END AS domain,
+       COUNT(*) AS comments, COUNT(DISTINCT postId) AS posts
+FROM comments GROUP BY 1"""
+
+#: Photo link problems and their conditions.
+PHOTO_LINK_PROBLEMS = {
+    "missing_url": "url IS NULL",
+    "bad_url": "url IS NOT NULL AND NOT regexp_matches(url, '^https?://[^ ]+$')",
+    "missing_thumbnail": '"thumbnailUrl" IS NULL',
+}
+
+
+def photo_link_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Photo rows per link problem: missing image address, an address that is not
+    an http(s) URL, or a missing thumbnail.  A row can have several problems."""
+    photos = scan_table(spark, root, "photos")
+    url = F.col("url")
+    flags = {
+        "missing_url": url.isNull(),
+        "bad_url": url.isNotNull() & ~F.regexp_like(url, F.lit("^https?://[^ ]+$")),
+        "missing_thumbnail": F.col("thumbnailUrl").isNull(),
+    }
+    return reports.share_of_total(photos, flags, label_name="problem").select(
+        "problem", F.col("count").alias("photos"))
+
+
+PHOTO_LINK_AUDIT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS problem, COUNT(*) AS photos FROM photos WHERE {cond} HAVING COUNT(*) > 0"
+    for name, cond in PHOTO_LINK_PROBLEMS.items())

@@ -27,6 +27,9 @@ CASES = [
     ("todo_status_share", R.todo_status_share, R.TODO_STATUS_SHARE_SQL),
     ("max_fanout", R.max_fanout, R.MAX_FANOUT_SQL),
     ("integrity_audit", R.integrity_audit, R.INTEGRITY_AUDIT_SQL),
+    ("username_case_collisions", R.username_case_collisions, R.USERNAME_CASE_COLLISIONS_SQL),
+    ("comment_email_domains", R.comment_email_domains, R.COMMENT_EMAIL_DOMAINS_SQL),
+    ("photo_link_audit", R.photo_link_audit, R.PHOTO_LINK_AUDIT_SQL),
 ]
 
 
