@@ -54,13 +54,13 @@ def client_columns(peer: Column, forwarded: Column, real_ip: Column,
     real = normalize_ip(real_ip)
     real_ok = (real != UNKNOWN) & is_valid_ip(real)
     has_list = forwarded.isNotNull() & (forwarded != "")
-    unknown_peer = (p == UNKNOWN) | (p == "")
-    client = (F.when(unknown_peer, F.lit(UNKNOWN))
+    peer_unknown = (p == UNKNOWN) | (p == "")
+    client = (F.when(peer_unknown, F.lit(UNKNOWN))
               .when(~is_trusted(p, trusted), p)
               .when(has_list, F.coalesce(chosen, p))
               .when(real_ok, real)
               .otherwise(p))
-    source = (F.when(unknown_peer, F.lit("unknown"))
+    source = (F.when(peer_unknown, F.lit("unknown"))
               .when(~is_trusted(p, trusted), F.lit("peer"))
               .when(has_list, F.when(chosen.isNotNull(), F.lit("forwarded")).otherwise(F.lit("fallback")))
               .when(real_ok, F.lit("real_ip"))
@@ -107,9 +107,20 @@ def limit_for(max_requests: Column, cost: Column) -> Column:
     return F.greatest(F.lit(1).cast("bigint"), (max_requests.cast("bigint") / cost).cast("bigint"))
 
 
-def metered_flag(path: Column, client: Column, exempt: Sequence[str]) -> Column:
-    """False for an exempt raw path or an unknown client."""
-    return ~(path.isin(list(exempt)) | (client == UNKNOWN))
+def unknown_peer(peer: Column) -> Column:
+    """True when the peer normalises to unknown or empty text; exactly then the
+    client is ``'unknown'`` (a known peer always yields a known client)."""
+    p = normalize_ip(peer)
+    return (p == UNKNOWN) | (p == "")
+
+
+def metered_flag(path: Column, peer: Column, exempt: Sequence[str]) -> Column:
+    """False for an exempt raw path or an unknown client.
+
+    Decided from the peer rather than the resolved client, so a filter on it
+    stays cheap when Catalyst pushes it below the enrichment projection.
+    """
+    return ~(path.isin(list(exempt)) | unknown_peer(peer))
 
 
 def enrich_requests(log: DataFrame, policy: RatePolicy = RatePolicy(),
@@ -128,7 +139,7 @@ def enrich_requests(log: DataFrame, policy: RatePolicy = RatePolicy(),
         normalize_path(F.col("path")).alias("path_norm"),
         cost.alias("cost"),
         limit_for(F.lit(policy.max_requests), cost).alias("limit"),
-        metered_flag(F.col("path"), client, policy.exempt_routes).alias("metered"),
+        metered_flag(F.col("path"), F.col("peer_ip"), policy.exempt_routes).alias("metered"),
         "method", "path")
 
 
