@@ -76,8 +76,16 @@ def first_claims(candidates: DataFrame, keys: Sequence[str], order: str = "seq")
     with several keys rounds repeat until nothing is undecided.  Returns the
     winning rows of ``candidates``.
     """
-    work_dir(candidates.sparkSession)
     undecided = candidates.select(order, *keys)
+    if len(keys) == 1:
+        # One key: the earliest request of each value wins, all others lose.
+        k = keys[0]
+        firsts = (undecided.where(F.col(k).isNotNull()).groupBy(k)
+                  .agg(F.min(order).alias("__first")))
+        probe = undecided.join(firsts, k, "left")
+        winners = probe.where(F.col(k).isNull() | (F.col(order) == F.col("__first")))
+        return candidates.join(winners.select(order), order, "left_semi")
+    work_dir(candidates.sparkSession)
     winners = None
     while True:
         cond = F.lit(True)
@@ -99,7 +107,7 @@ def first_claims(candidates: DataFrame, keys: Sequence[str], order: str = "seq")
         winners = new_winners if winners is None else winners.unionByName(new_winners)
         winners = winners.checkpoint(eager=True)
         undecided = undecided.join(decided, order, "left_anti").checkpoint(eager=True)
-        if len(keys) == 1 or undecided.isEmpty():
+        if undecided.isEmpty():
             break
     return candidates.join(winners.select(order), order, "left_semi")
 
