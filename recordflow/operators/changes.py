@@ -239,7 +239,7 @@ def replace_rows(model: Model, tables: dict[str, DataFrame], accepted: DataFrame
                   .when(~F.col("__fk_ok"), F.lit("foreign_key"))
                   .when(held | F.col("__beaten"), F.lit("conflict"))
                   .otherwise(F.lit("replaced")))
-        rows = rows.withColumn("status", status).checkpoint(eager=True)
+        rows = rows.withColumn("status", status)
         new_rows = rows.where(F.col("status") == "replaced").select(*spec.columns)
         new_tables[name] = _replace_by(tables[name], new_rows, key)
         statuses.append(rows.select("seq", F.lit(name).alias("resource"), "target_id", "status"))
@@ -268,7 +268,7 @@ def patch_rows(model: Model, tables: dict[str, DataFrame], accepted: DataFrame,
             "seq", "target_id",
             *[present(c).alias(f"__p_{c}") for c in others],
             *[_typed(spec, c, False).alias(f"__n_{c}") for c in others])
-        rows = _found(rows, tables[name], key).checkpoint(eager=True)
+        rows = _found(rows, tables[name], key)
         merged = rows.where(F.col("__found")).groupBy("target_id").agg(
             *[F.max(F.col(f"__p_{c}")).alias(f"__any_{c}") for c in others],
             *[F.max_by(F.col(f"__n_{c}"), F.when(F.col(f"__p_{c}"), F.col("seq"))).alias(f"__m_{c}")
