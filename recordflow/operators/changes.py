@@ -134,8 +134,7 @@ def insert_rows(model: Model, tables: dict[str, DataFrame], accepted: DataFrame,
     Inserted requests without an id get ``max + 1, max + 2, ...`` in ``seq``
     order, where ``max`` covers the table and every explicit id requested.
     """
-    new_tables = dict(tables)
-    statuses = []
+    decided: dict[str, DataFrame] = {}
     for name, spec in model.tables.items():
         key = spec.key
         others = [c for c in spec.columns if c != key]
@@ -154,15 +153,31 @@ def insert_rows(model: Model, tables: dict[str, DataFrame], accepted: DataFrame,
                   .when(~F.col("__fk_ok"), F.lit("foreign_key"))
                   .when(F.coalesce(F.col("__won"), F.lit(False)), F.lit("inserted"))
                   .otherwise(F.lit("conflict")))
-        rows = rows.withColumn("status", status).checkpoint(eager=True)
+        decided[name] = rows.withColumn("status", status).checkpoint(eager=True)
+
+    # Generated ids for every table in one distributed ranking over
+    # (table, seq); each table's numbers start after its own first position.
+    fresh = None
+    for name, rows in decided.items():
+        part = (rows.where((F.col("status") == "inserted") & F.col("__id").isNull())
+                .select(F.lit(name).alias("__res"), "seq"))
+        fresh = part if fresh is None else fresh.unionByName(part)
+    ranked = dense_positions(fresh, [F.col("__res").asc(), F.col("seq").asc()], "__g", start=1)
+    # One row per table: a bounded broadcast.
+    firsts = ranked.groupBy("__res").agg(F.min("__g").alias("__first"))
+    numbered = (ranked.join(F.broadcast(firsts), "__res")
+                .select("__res", "seq", (F.col("__g") - F.col("__first") + 1).alias("__n")))
 
+    new_tables = dict(tables)
+    statuses = []
+    for name, spec in model.tables.items():
+        key = spec.key
         highest = F.greatest(
             tables[name].agg(F.max(key)).scalar(),
             accepted.where(F.col(resource) == name)
             .agg(F.max(F.when(present(key), value(key).cast("bigint")))).scalar())
-        fresh = rows.where((F.col("status") == "inserted") & F.col("__id").isNull()).select("seq")
-        numbered = dense_positions(fresh, [F.col("seq").asc()], "__n", start=1)
-        rows = rows.join(numbered, "seq", "left").withColumn(
+        mine = numbered.where(F.col("__res") == name).drop("__res")
+        rows = decided[name].join(mine, "seq", "left").withColumn(
             "id", F.coalesce(F.col("__id"),
                              F.when(F.col("__n").isNotNull(),
                                     F.coalesce(highest, F.lit(0).cast("bigint")) + F.col("__n"))))
