@@ -66,11 +66,3 @@ def local_path(path: str) -> str:
             path = path[1:]
     return path
 
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
