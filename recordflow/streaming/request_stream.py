@@ -5,13 +5,13 @@ the lateness bound (``dropDuplicatesWithinWatermark``) and append to a
 Parquet table through a checkpointed file sink, so a stopped job resumes
 from its saved progress without losing or repeating output.
 
-The limiter keeps per-client state in ``applyInPandasWithState``.  Rows
-reach the state function in arrival order, but decisions must follow
-``(ts, request_id)`` order, so rows wait in state until the watermark has
-passed them: after that no earlier row of the client can still arrive.  An
-event-time timeout calls the function again when the watermark passes the
-oldest waiting row, and removes a client's state once its window, block and
-violation memory have expired, which never changes a later decision.
+The limiter keeps per-client state in ``transformWithStateInPandas``
+(RocksDB state store).  Rows reach it in arrival order, but decisions must
+follow ``(ts, request_id)`` order, so rows wait in per-second buckets
+until the watermark has passed them: after that no earlier row of the client
+can still arrive.  Event-time timers decide each bucket in turn and remove a
+client's state once its window, block and violation memory have expired,
+which never changes a later decision.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from recordflow.model import RatePolicy
 from recordflow.operators.rate_limit import DECISION_COLUMNS, forgettable, new_state, stepper
@@ -31,12 +31,8 @@ from recordflow.operators.request_log import enrich_requests
 ENRICHED_COLUMNS = ["request_id", "ts", "client", "path_norm", "cost", "limit", "metered"]
 _US = 1_000_000
 
-_DECISION_SCHEMA = ("request_id long, client string, __t long, count long, limit long, "
+_DECISION_SCHEMA = ("request_id long, client string, t_us long, count long, limit long, "
                     "remaining long, reset long, retry_after long, limited boolean")
-_STATE_SCHEMA = ("count long, window_end long, violations long, forget_at long, "
-                 "blocked_until long, window_start long, "
-                 "wait_t array<long>, wait_id array<long>, wait_limit array<long>, "
-                 "wait_span array<long>")
 
 
 def deduplicated(stream: DataFrame, lateness: str = "24 hours") -> DataFrame:
@@ -61,57 +57,83 @@ def enrich_request_stream(stream: DataFrame, output: str, checkpoint: str,
                  available_now)
 
 
-def _limiter_function(mode: str, policy: RatePolicy):
-    step = stepper(mode, policy.block_seconds, policy.violation_ttl_s * _US)
+_LIMITER_STATE = ("count long, window_end long, violations long, forget_at long, "
+                  "blocked_until long, window_start long")
+_WAITING_ROWS = "t array<long>, request_id array<long>, limit array<long>, span array<long>"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-    def decide(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        client = key[0]
-        if state.exists:
-            saved = state.get
-            st = [saved[0], saved[1], saved[2], saved[3], saved[4], saved[5]]
-            waiting = list(zip(saved[6] or [], saved[7] or [], saved[8] or [], saved[9] or []))
-        else:
-            st = new_state()
-            waiting = []
-        watermark_us = max(state.getCurrentWatermarkMs(), 0) * 1000
-        if not state.hasTimedOut:
-            for pdf in batches:
-                for t, rid, limit, span in zip(pdf["__t"].tolist(), pdf["request_id"].tolist(),
-                                               pdf["limit"].tolist(), pdf["__w"].tolist()):
-                    if t >= watermark_us:
-                        waiting.append((t, rid, limit, span))
-        waiting.sort()
-        ready = [w for w in waiting if w[0] < watermark_us]
-        waiting = [w for w in waiting if w[0] >= watermark_us]
-        out = {c: [] for c in DECISION_COLUMNS if c != "ts"}
-        out["__t"] = []
-        for t, rid, limit, span in ready:
-            count, remaining, reset, retry, limited, _ = step(st, t, limit, span)
-            out["request_id"].append(rid)
-            out["client"].append(client)
-            out["__t"].append(t)
-            out["count"].append(count)
-            out["limit"].append(limit)
-            out["remaining"].append(remaining)
-            out["reset"].append(reset)
-            out["retry_after"].append(retry)
-            out["limited"].append(limited)
-        if not waiting and forgettable(st, watermark_us):
-            state.remove()
+
+class LimiterProcessor(StatefulProcessor):
+    """Per-client limiter state for ``transformWithStateInPandas``.
+
+    Arriving requests wait in a map state keyed by their second, each bucket
+    with an event-time timer at the end of that second.  A timer fires once
+    the watermark has passed every request of its bucket, and no earlier
+    request can still arrive, so the bucket is sorted and decided against the
+    client's limiter state.  Work per micro-batch depends on the requests of
+    the batch, not on how many wait, however long the lateness bound.  A timer
+    at a later second boundary clears the limiter state once its window,
+    block and violations have expired.
+    """
+
+    def __init__(self, mode: str, policy: RatePolicy):
+        self.mode = mode
+        self.policy = policy
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.step = stepper(self.mode, self.policy.block_seconds, self.policy.violation_ttl_s * _US)
+        self.limiter = handle.getValueState("limiter", _LIMITER_STATE)
+        self.waiting = handle.getMapState("waiting", "second long", _WAITING_ROWS)
+
+    def handleInputRows(self, key, rows, timerValues) -> Iterator[pd.DataFrame]:
+        watermark_us = max(timerValues.getCurrentWatermarkInMs(), 0) * 1000
+        for pdf in rows:
+            pdf = pdf[pdf["t_us"] >= watermark_us]
+            if len(pdf) == 0:
+                continue
+            for second, group in pdf.groupby(pdf["t_us"] // _US):
+                bucket = (int(second),)
+                t, rid, limit, span = ([], [], [], [])
+                if self.waiting.containsKey(bucket):
+                    old = self.waiting.getValue(bucket)
+                    t, rid, limit, span = list(old[0]), list(old[1]), list(old[2]), list(old[3])
+                t += group["t_us"].tolist()
+                rid += group["request_id"].tolist()
+                limit += group["limit"].tolist()
+                span += group["span_us"].tolist()
+                self.waiting.updateValue(bucket, (t, rid, limit, span))
+                self.handle.registerTimer((int(second) + 1) * 1000)
+        return iter([])
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        fired = expiredTimerInfo.getExpiryTimeInMs()
+        saved = self.limiter.get() if self.limiter.exists() else None
+        st = list(saved) if saved is not None else new_state()
+        bucket = (fired // 1000 - 1,)
+        out = {c: [] for c in ("request_id", "client", "t_us", "count", "limit", "remaining",
+                               "reset", "retry_after", "limited")}
+        if self.waiting.containsKey(bucket):
+            t, rid, limit, span = self.waiting.getValue(bucket)
+            self.waiting.removeKey(bucket)
+            for row in sorted(zip(t, rid, limit, span)):
+                count, remaining, reset, retry, limited, _ = self.step(st, row[0], row[2], row[3])
+                for name, v in (("request_id", row[1]), ("client", key[0]), ("t_us", row[0]),
+                                ("count", count), ("limit", row[2]), ("remaining", remaining),
+                                ("reset", reset), ("retry_after", retry), ("limited", limited)):
+                    out[name].append(v)
+        if forgettable(st, fired * 1000):
+            self.limiter.clear()
         else:
-            state.update((st[0], st[1], st[2], st[3], st[4], st[5],
-                          [w[0] for w in waiting], [w[1] for w in waiting],
-                          [w[2] for w in waiting], [w[3] for w in waiting]))
-            if waiting:
-                wake_us = waiting[0][0]
-            else:
-                wake_us = max(x for x in (st[1], st[3], st[4], watermark_us) if x is not None)
-            state.setTimeoutTimestamp(wake_us // 1000 + 1)
-        if ready:
-            yield pd.DataFrame(out)[["request_id", "client", "__t", "count", "limit", "remaining",
-                                     "reset", "retry_after", "limited"]]
+            self.limiter.update(tuple(st))
+            ends = [x for x in (st[1], st[3], st[4]) if x is not None]
+            if ends:
+                self.handle.registerTimer((max(ends) // _US + 1) * 1000)
+        if out["request_id"]:
+            yield pd.DataFrame(out)
 
-    return decide
+    def close(self) -> None:
+        pass
 
 
 def rate_limit_stream(stream: DataFrame, output: str, checkpoint: str,
@@ -127,11 +149,13 @@ def rate_limit_stream(stream: DataFrame, output: str, checkpoint: str,
     span = (F.greatest(F.lit(1), F.ceil(F.lit(policy.window_ms) / 1000)) * _US if mode == "shared"
             else F.lit(policy.window_ms * 1000))
     metered = rows.where(F.col("metered")).select(
-        "client", "request_id", "ts", F.unix_micros("ts").alias("__t"),
-        F.col("limit").cast("bigint").alias("limit"), span.cast("bigint").alias("__w"))
-    decided = metered.groupBy("client").applyInPandasWithState(
-        _limiter_function(mode, policy), _DECISION_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.EventTimeTimeout)
-    final = decided.select(*[F.timestamp_micros("__t").alias("ts") if c == "ts" else F.col(c)
+        "client", "request_id", "ts", F.unix_micros("ts").alias("t_us"),
+        F.col("limit").cast("bigint").alias("limit"), span.cast("bigint").alias("span_us"))
+    spark = stream.sparkSession
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", "") != _ROCKSDB:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", _ROCKSDB)
+    decided = metered.groupBy("client").transformWithStateInPandas(
+        LimiterProcessor(mode, policy), _DECISION_SCHEMA, "Append", "EventTime")
+    final = decided.select(*[F.timestamp_micros("t_us").alias("ts") if c == "ts" else F.col(c)
                              for c in DECISION_COLUMNS])
     return _sink(final, output, checkpoint, "rate_limit_stream", available_now)
