@@ -13,6 +13,7 @@ marker fails if it exists, so two writers cannot commit the same version.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -61,6 +62,23 @@ def read_store(spark: SparkSession, store: str, names: Iterable[str]) -> dict[st
     return {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in names}
 
 
+def write_parquet_all(frames: dict[str, DataFrame]) -> None:
+    """Write independent DataFrames to new Parquet paths as concurrent Spark jobs.
+
+    Each write is its own job; submitting them together lets small jobs share
+    the cluster instead of waiting for each other.  All must succeed.
+    """
+    if len(frames) <= 1:
+        for path, df in frames.items():
+            df.write.mode("errorifexists").parquet(path)
+        return
+    with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+        futures = [pool.submit(df.write.mode("errorifexists").parquet, path)
+                   for path, df in frames.items()]
+        for f in futures:
+            f.result()
+
+
 def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame],
                   order: Iterable[Iterable[str]], tag: str | None = None,
                   extra: dict[str, DataFrame] | None = None) -> str:
@@ -73,10 +91,8 @@ def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame],
     number = (existing[-1][0] + 1) if existing else 1
     folder = _folder(store, number)
     for level in order:
-        for name in level:
-            tables[name].write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
-    for name, df in (extra or {}).items():
-        df.write.mode("errorifexists").parquet(f"{folder}/{name}.parquet")
+        write_parquet_all({f"{folder}/{name}.parquet": tables[name] for name in level})
+    write_parquet_all({f"{folder}/{name}.parquet": df for name, df in (extra or {}).items()})
     fs, _, jvm = _fs(spark, folder)
     stream = fs.create(jvm.org.apache.hadoop.fs.Path(folder, MARKER), False)
     if tag is not None:
