@@ -194,3 +194,13 @@ def test_fold_is_exact_when_clients_span_many_partitions(spark, sf001, logs, mod
     assert got == expected
     top = max(sum(1 for r in metered if r["client"] == c) for c in {r["client"] for r in metered})
     assert top > len(metered) / 64
+
+
+def test_policy_bucketed_join_matches_broadcast(spark, sf001, monkeypatch):
+    """Long policy histories use a day-bucketed join; it must give the same policy."""
+    from recordflow.operators import request_log
+
+    expected = {r.request_id: tuple(r)[2:] for r in T.attach_policy(spark, sf001).collect()}
+    monkeypatch.setattr(request_log, "BROADCAST_POLICY_ROWS", 0)
+    got = {r.request_id: tuple(r)[2:] for r in T.attach_policy(spark, sf001).collect()}
+    assert got == expected
