@@ -181,3 +181,14 @@ def test_deletes(spark, request, folder):
     got = {r.seq: (r.resource, r.target_id, r.status)
            for r in C.apply_deletes_cascade(spark, root).collect()}
     assert got == expected_deletes(tables, log)
+
+
+def test_first_claims_chain(spark):
+    """B loses its username to A, so B never holds id 101 and C may take it."""
+    from recordflow.operators.changes import first_claims
+
+    rows = spark.createDataFrame(
+        [(1, 100, "u1"), (2, 101, "u1"), (3, 101, "u2"), (4, None, "u2"), (5, None, None),
+         (6, 100, None)], "seq bigint, __id bigint, username string")
+    won = sorted(r.seq for r in first_claims(rows, ["__id", "username"]).collect())
+    assert won == [1, 3, 5]
