@@ -62,3 +62,21 @@ def test_rollup_counts_grandchildren_once(spark, tmp_path):
     assert share == {"done": (1, 50.0), "pending": (1, 50.0)}
     fan = [tuple(r) for r in R.max_fanout(spark, root).collect()]
     assert fan == [("user_activity", "2 posts"), ("user_activity", None), ("user_activity", "2 todos")]
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_body_length_quantiles_within_rank_tolerance(spark, request, folder):
+    import os
+
+    import pyarrow.parquet as pq
+
+    root = request.getfixturevalue(folder)
+    for row in R.approx_body_length_quantiles(spark, root).collect():
+        bodies = pq.read_table(os.path.join(root, f"{row.type}.parquet"), columns=["body"]).column(0)
+        lengths = sorted(len(b) for b in bodies.to_pylist() if b is not None)
+        n = len(lengths)
+        assert row.length_est in lengths
+        first = lengths.index(row.length_est) + 1
+        last = n - lengths[::-1].index(row.length_est)
+        target = row.q * n
+        assert first - 0.01 * n <= target <= last + 0.01 * n, (row.type, row.q)
