@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.llm.words import Words, mixed, sequence_hashes, within_texts, word_slices
-from recordflow.session import work_dir
+from recordflow.llm.session import prepare
 
 WINDOW = 10
 SHINGLE = 3
@@ -152,7 +152,7 @@ def find_contamination(docs: DataFrame, items: DataFrame, id_col: str = "doc_id"
     without an id count as hits but name no item.  Rows that repeat an id each return a
     row; other columns are ignored.
     """
-    work_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.select(F.col(id_col).cast("bigint").alias("id"), F.xxhash64(text_col).alias("version"),
                        F.col(text_col).alias("text"))
     windows = item_windows(items.select(F.col(item_col).cast("string").alias("item"),

@@ -17,8 +17,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.session import prepare
 from recordflow.operators.ranking import dense_positions
-from recordflow.session import work_dir
 
 WEIGHTS = (3, 1, 2)
 SHARE = 1.5
@@ -126,7 +126,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
     of its own.  Rows alike in id, source and size are taken together.  The same input
     and seed give the same copies, however the rows are partitioned.
     """
-    work_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     keys = [F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")]
     sizes = docs.select(*keys).checkpoint()
     chosen = copies_to_take(sizes, source_targets(sizes), seed)

@@ -16,11 +16,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.session import prepare
 from recordflow.llm.words import Words, mixed, word_slices
 
 GRADES = 3
@@ -95,7 +95,8 @@ def fit_ordinal(features: list[np.ndarray], grades: np.ndarray) -> OrdinalModel:
     start = np.arange(1.0, GRADES) - GRADES - 1
     if not len(grades):
         return OrdinalModel(np.zeros(FEATURES), start)
-    rows, columns = np.repeat(np.arange(len(grades)), list(map(len, features))), np.concatenate(features)
+    rows = np.repeat(np.arange(len(grades), dtype=np.int32), list(map(len, features)))
+    columns = np.concatenate(features)
     low = grades < GRADES - 1
     total, base = len(grades), low.mean()
     seen, bad = np.bincount(columns, minlength=FEATURES), np.bincount(columns[low[rows]], minlength=FEATURES)
@@ -157,15 +158,16 @@ def score_quality(docs: DataFrame, model: OrdinalModel, text_col: str = "text")
 
     A null or empty text has no defects and scores as a sound text.
     """
-    @F.pandas_udf("expected_grade double, top_probability double")
-    def scores(texts: pd.Series) -> pd.DataFrame:
-        tails = model.tails(pa.array(texts, pa.large_string()))
-        return pd.DataFrame({"expected_grade": tails.sum(axis=1), "top_probability": tails[:, -1]})
+    @F.arrow_udf("expected_grade double, top_probability double")
+    def scores(texts: pa.Array) -> pa.Array:
+        tails = model.tails(texts)
+        return pa.StructArray.from_arrays([tails.sum(axis=1), tails[:, -1]], ["expected_grade", "top_probability"])
 
     return docs.select(F.struct("*").alias("row"), scores(text_col).alias("score")).select("row", "score.*")
 
 
 def select_good(docs: DataFrame, labels: DataFrame, min_probability: float = MIN_TOP_PROBABILITY) -> DataFrame:
     """Scored rows whose probability of the top grade is at least ``min_probability``."""
+    prepare(docs.sparkSession)
     model = train(docs, grade_labels(labels))
     return score_quality(docs, model).where(F.col("top_probability") >= min_probability)

@@ -16,7 +16,6 @@ from collections.abc import Iterator
 from itertools import islice, repeat
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from xxhash import xxh64_digest
 
 from recordflow.llm.components import connected_components
 from recordflow.llm.words import ODD_STEP, mixed
-from recordflow.session import work_dir
+from recordflow.llm.session import prepare
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
@@ -59,9 +58,9 @@ def text_fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> in
     return int.from_bytes(np.packbits(2 * counts > total).tobytes(), "big", signed=True)
 
 
-@F.pandas_udf(LongType())
-def fingerprint(texts: pd.Series) -> pd.Series:
-    return texts.map(text_fingerprint).astype("int64")
+@F.arrow_udf(LongType())
+def fingerprint(texts: pa.Array) -> pa.Array:
+    return pa.array((text_fingerprint(text.as_py()) for text in texts), pa.int64())
 
 
 def _cells(cuts: int):
@@ -139,7 +138,7 @@ def group_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     that repeat an id each return a row; a group without any id has a null component.
     Other columns are ignored.
     """
-    work_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     prints = docs.select(F.col(id_col).alias("id"), fingerprint(text_col).alias("print")).checkpoint()
     groups = fingerprint_groups(prints)
     return prints.join(groups, "print").select(
@@ -162,7 +161,7 @@ def keep_one_per_group(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     All columns are kept.  If several rows share that id, one of them stays.
     """
-    work_dir(docs.sparkSession)
+    prepare(docs.sparkSession)
     prints = docs.select(F.col(id_col).alias("id"), fingerprint(text_col).alias("print")).checkpoint()
     rows = docs.select(F.struct("*").alias("row"), fingerprint(text_col).alias("print"))
     first = rows.join(fingerprint_groups(prints), "print").where(F.col(f"row.`{id_col}`").eqNullSafe(F.col("first_id")))
