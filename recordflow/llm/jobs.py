@@ -1,21 +1,63 @@
 """Named jobs over a folder of corpus tables: ``job(spark, root) -> DataFrame``.
 
 ``documents`` holds ``doc_id, text, lang, source``; ``labels`` rates some of them;
-``benchmark`` holds evaluation items.
+``benchmark`` holds evaluation items, ``embeddings`` vectors, and ``pages`` raw web pages.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.llm import decontaminate, lines, mixing, quality, simhash
+from recordflow.llm import (decontaminate, language_model, lines, mixing, neighbours, pii, quality, repeats,
+                            simhash, warc)
+from recordflow.session import fresh_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root}/{name}.parquet")
 
 
+def texts_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Words removed from each document because a passage starts earlier, and a digest of the rest."""
+    cut = repeats.remove_repeats(_table(spark, root, "documents"))
+    removed = F.aggregate("repeats", F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Identifiers in each document: counts and a digest of the plain ones, and all spans."""
+    found = pii.find_personal_data(_table(spark, root, "documents"))
+
+    def listed(spans) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s.kind, s.start, s.end)), ",")
+
+    def of(kind: str, spans: Column) -> Column:
+        return F.filter(spans, lambda s: s.kind == kind)
+
+    counts = [F.size(of(kind, F.col("plain"))).cast("bigint").alias(f"n_{kind}") for kind in pii.KINDS]
+    by_kind = F.flatten(F.array(*(F.array_sort(of(kind, F.concat("plain", "disguised"))) for kind in pii.KINDS)))
+    return found.select("doc_id", *counts, F.sha2(listed("plain"), 256).alias("base_sha256"),
+                        listed(by_kind).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How probable each document is under a model of the other documents."""
+    return language_model.score_texts(_table(spark, root, "documents"))
+
+
+def near_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest vectors found for every hundredth id."""
+    return neighbours.nearest_neighbours(_table(spark, root, "embeddings"), every=100, count=10)
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Pages written to WARC archives and read back: payload size, digest and what they revisit."""
+    folder = fresh_path(spark, "warc")
+    index = warc.write_archives(_table(spark, root, "pages"), folder)
+    return warc.payload_sizes(warc.read_records(index, folder))
+
+
 def good_documents(spark: SparkSession, root: str) -> DataFrame:
     """Documents that the quality classifier selects, with expected grade and probability."""
     chosen = quality.select_good(_table(spark, root, "documents"), _table(spark, root, "labels"))
