@@ -53,6 +53,21 @@ def lengths(column: pa.ChunkedArray) -> np.ndarray:
     return column.combine_chunks().value_lengths().to_numpy(zero_copy_only=False) if len(column) else np.zeros(0, int)
 
 
+def packed(name: str, counts: np.ndarray, cuts: np.ndarray) -> dict[str, pa.Array]:
+    """Columns for counts, cut into arrays: a byte each, and apart from them those over 127."""
+    large = counts > 127
+    return {name: pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.where(large, -1, counts).astype(np.int8))),
+            f"{name}_large": pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(large)])[cuts], pa.int32()),
+                                                      pa.array(counts[large].astype(np.int64)))}
+
+
+def unpacked(table: pa.Table, name: str) -> np.ndarray:
+    """The counts that ``packed`` wrote, in order."""
+    counts = flat(table.column(name)).astype(np.int64)
+    counts[counts < 0] = flat(table.column(f"{name}_large"))
+    return counts
+
+
 def ranks(keys: np.ndarray) -> tuple[np.ndarray, int]:
     """Each key's rank among the distinct keys, and their number; quick on sorted runs."""
     order = np.argsort(keys, kind="stable")

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recordflow.llm.blocks import cut_by_range, flat, in_blocks, lengths, ranks
+from recordflow.llm.blocks import cut_by_range, flat, in_blocks, lengths, packed, ranks, unpacked
 from recordflow.llm.session import prepare
 from recordflow.llm.words import ODD_STEP, mixed, word_slices
 
@@ -59,13 +59,13 @@ def _count(ranges: int):
         columns = {"block": np.full(ranges, block.column("block")[0].as_py()), "part": np.arange(ranges)}
         for kind in KINDS:
             keys = distinct[kind]
-            cuts = pa.array(cut_by_range(keys, ranges), pa.int32())
-            columns[kind] = pa.ListArray.from_arrays(cuts, pa.array(keys.view(np.int64)))
+            cuts = cut_by_range(keys, ranges)
+            columns[kind] = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(keys.view(np.int64)))
             for name, chosen in (("train", folds != TEST_FOLD), ("deleted", folds == WEIGHT_FOLD)):
                 found, number = np.unique(streams[kind][chosen], return_counts=True)
-                counts = np.zeros(len(keys), np.int32)
+                counts = np.zeros(len(keys), np.int64)
                 counts[np.searchsorted(keys, found)] = number
-                columns[f"{kind}_{name}"] = pa.ListArray.from_arrays(cuts, pa.array(counts))
+                columns |= packed(f"{kind}_{name}", counts, cuts)
         return pa.table(columns)
     return count
 
@@ -75,21 +75,20 @@ def _total(part: pa.Table) -> pa.Table:
     columns = {"block": part.column("block"), "part": part.column("part")}
     for kind in KINDS:
         place, count = ranks(flat(part.column(kind)).view(np.uint64))
-        cuts = pa.array(np.concatenate([[0], np.cumsum(lengths(part.column(kind)))]), pa.int32())
+        cuts = np.concatenate([[0], np.cumsum(lengths(part.column(kind)))])
         for name in ("train", "deleted"):
-            total = np.bincount(place, flat(part.column(f"{kind}_{name}")), count).astype(np.int64)
-            columns[f"{kind}_{name}"] = pa.ListArray.from_arrays(cuts, pa.array(total[place]))
+            total = np.bincount(place, unpacked(part, f"{kind}_{name}"), count).astype(np.int64)
+            columns |= packed(f"{kind}_{name}", total[place], cuts)
             if kind == "words":
                 columns[f"{name}_tokens"] = np.full(len(part), total.sum())
                 columns[f"{name}_types"] = np.full(len(part), np.count_nonzero(total))
     return pa.table(columns)
 
 
-COUNT_SCHEMA = "block bigint, part bigint, " + ", ".join(
-    f"{kind} array<bigint>, {kind}_train array<int>, {kind}_deleted array<int>" for kind in KINDS)
-TOTAL_SCHEMA = ("block bigint, part bigint, words_train array<bigint>, train_tokens bigint, train_types bigint, "
-                "words_deleted array<bigint>, deleted_tokens bigint, deleted_types bigint, "
-                "pairs_train array<bigint>, pairs_deleted array<bigint>")
+_COUNTS = "{0}_train array<tinyint>, {0}_train_large array<bigint>, {0}_deleted array<tinyint>, {0}_deleted_large array<bigint>"
+COUNT_SCHEMA = "block bigint, part bigint, " + ", ".join(f"{kind} array<bigint>, {_COUNTS.format(kind)}" for kind in KINDS)
+TOTAL_SCHEMA = ("block bigint, part bigint, " + ", ".join(map(_COUNTS.format, KINDS)) +
+                ", train_tokens bigint, train_types bigint, deleted_tokens bigint, deleted_types bigint")
 
 
 class _Lookup:
@@ -98,7 +97,7 @@ class _Lookup:
     def __init__(self, block: pa.Table, totals: pa.Table):
         totals = totals.sort_by("part")
         self.streams, self.distinct, self.folds = _distinct(block)
-        self.counts = {f"{kind}_{name}": flat(totals.column(f"{kind}_{name}")) for kind in KINDS
+        self.counts = {f"{kind}_{name}": unpacked(totals, f"{kind}_{name}") for kind in KINDS
                        for name in ("train", "deleted")}
         self.tokens, self.types, self.deleted_tokens = (
             sum(totals.column(name).to_pylist()) for name in ("train_tokens", "train_types", "deleted_tokens"))
