@@ -30,13 +30,12 @@ class KeyRule:
 
 
 def _canonical_integer(kind: Column, variant: Column, text: Column) -> Column:
-    """Decimal form of a JSON integer or of a string of digits, else null."""
-    from_number = F.when((kind == "number") & is_json_integer_text(text),
-                         trimmed_json_text(text).try_cast("decimal(38,0)"))
+    """Digits of a JSON integer or of a string of digits, of any length, else null."""
+    from_number = F.when((kind == "number") & is_json_integer_text(text), trimmed_json_text(text))
     s = variant_string(variant)
-    from_string = F.when((kind == "string") & F.regexp_like(s, F.lit(_INT_TEXT)),
-                         F.trim(s).try_cast("decimal(38,0)"))
-    return F.coalesce(from_number, from_string)
+    from_string = F.when((kind == "string") & F.regexp_like(s, F.lit(_INT_TEXT)), s)
+    digits = F.regexp_replace(F.coalesce(from_number, from_string), r"^\s*\+?(-?)0*([0-9]+)\s*\z", "$1$2")
+    return F.when(digits == "-0", "0").otherwise(digits)
 
 
 def _scalar_text(kind: Column, variant: Column, text: Column) -> Column:
@@ -82,10 +81,12 @@ def validate_key_values(df: DataFrame, rules: Mapping[str, KeyRule], key: str =
     boolean_value = (F.when(kind == "boolean",
                             F.when(F.col("__bool"), F.lit("true")).otherwise(F.lit("false")))
                      .when((kind == "string") & lowered.isin("true", "false"), lowered))
-    in_range = (integer.isNotNull() & (low.isNull() | (integer >= low))
-                & (high.isNull() | (integer <= high)))
+    # Beyond 38 digits only the sign matters, as every bound is far smaller.
+    number, negative = integer.try_cast("decimal(38,0)"), integer.startswith("-")
+    in_range = (integer.isNotNull() & (low.isNull() | F.coalesce(number >= low, ~negative))
+                & (high.isNull() | F.coalesce(number <= high, negative)))
     value = (F.when(rule_kind == "boolean", boolean_value)
-             .when(rule_kind == "integer", F.when(in_range, integer.cast("string")))
+             .when(rule_kind == "integer", F.when(in_range, integer))
              .when(rule_kind == "text", F.when(as_text != "", as_text))
              .when(rule_kind == "optional_text", as_text))
     known = k.isin(list(rules))

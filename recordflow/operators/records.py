@@ -15,7 +15,7 @@ from recordflow.model import Model, Relation, TableSpec
 def conform_records(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Map loosely shaped records onto the table schema, leniently.
 
-    Rows without a key are dropped; missing fields become null, a missing flag
+    A row without a key makes the job fail when it runs; missing fields become null, a missing flag
     false; fields the table does not declare are dropped; documents given as
     structs or maps become JSON text, and empty documents (``{}``, ``[]``,
     empty text) become null.
@@ -36,7 +36,8 @@ def conform_records(df: DataFrame, spec: TableSpec) -> DataFrame:
         elif name in spec.flag_columns:
             src = F.coalesce(src.cast("boolean"), F.lit(False))
         cols.append(src.cast(field.dataType).alias(name))
-    return df.where(F.col(spec.key).isNotNull()).select(*cols)
+    keyed = F.coalesce(F.col(spec.key), F.raise_error(F.lit(f"a record of {spec.name} has no {spec.key}")))
+    return df.withColumn(spec.key, keyed).select(*cols)
 
 
 def check_unique(rows: DataFrame, existing: DataFrame, column: str, order: str = "seq") -> DataFrame:

@@ -199,7 +199,9 @@ def attach_policy(log: DataFrame, history: DataFrame, policy: RatePolicy = RateP
         # take the defaults.
         closed = intervals.where(F.col("valid_from").isNotNull())
         lo = F.floor(F.unix_micros("valid_from") / _BUCKET_US)
-        hi = F.coalesce(F.floor(F.unix_micros("valid_to") / _BUCKET_US), lo)
+        # The last interval is open: it reaches to the last day of the log.
+        last_day = log.agg(F.floor(F.unix_micros(F.max(ts)) / _BUCKET_US)).scalar()
+        hi = F.coalesce(F.floor(F.unix_micros("valid_to") / _BUCKET_US), F.greatest(lo, last_day))
         spread = closed.withColumn("__sb", F.explode(F.sequence(lo, hi)))
         keyed = log.withColumn("__b", F.floor(F.unix_micros(F.col(ts)) / _BUCKET_US))
         matched = keyed.join(spread, (F.col("__b") == F.col("__sb")) & in_range, "left")

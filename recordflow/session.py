@@ -39,13 +39,15 @@ def build_session(master: str = "local[*]", app_name: str = "recordflow",
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for intermediate tables, stores and streaming checkpoints.
 
-    Uses the cluster's ``spark.checkpoint.dir``.  Only when the session has none
-    (a local run or a test) is a fresh local folder created and registered.
+    Uses the cluster's ``spark.checkpoint.dir``.  A local session without one gets a
+    fresh local folder; on a cluster, whose machines share no local folder, that fails.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.split("[")[0] == "local":
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="recordflow-")
         spark.sparkContext.setCheckpointDir(configured)
         spark.conf.set("spark.checkpoint.dir", configured)

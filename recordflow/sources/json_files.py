@@ -22,7 +22,7 @@ def read_json_collection(spark: SparkSession, path: str, schema: T.StructType) -
     """
     files = spark.read.text(path, wholetext=True)
     parsed = F.from_json(F.col("value"), T.ArrayType(schema), {"mode": "PERMISSIVE"})
-    is_array = F.regexp_like(F.col("value"), F.lit("^[ \\t\\r\\n]*\\[")) & parsed.isNotNull()
+    is_array = F.regexp_like(F.col("value"), F.lit("^[ \\t\\r\\n]*\\[")) & parse_strict("value").isNotNull()
     checked = files.select(
         F.when(is_array, parsed)
         .otherwise(F.raise_error(F.lit("a collection file's root is not a JSON array")))

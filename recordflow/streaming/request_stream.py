@@ -49,10 +49,14 @@ def _sink(df: DataFrame, output: str, checkpoint: str, name: str, available_now:
 
 
 def enrich_request_stream(stream: DataFrame, output: str, checkpoint: str,
-                          policy: RatePolicy = RatePolicy(), lateness: str = "24 hours",
+                          policy: RatePolicy = RatePolicy(),
                           available_now: bool = True) -> StreamingQuery:
-    """Continuously enrich the log with client, normalised path, cost, limit and metering."""
-    rows = enrich_requests(deduplicated(stream, lateness), policy, dedupe=False)
+    """Continuously enrich the log with client, normalised path, cost, limit and metering.
+
+    Every request comes out once, however late it or a repeated delivery arrives.
+    """
+    # No watermark: a late request is still a request.  The state holds one id per request.
+    rows = enrich_requests(stream.dropDuplicates(["request_id"]), policy, dedupe=False)
     return _sink(rows.select(*ENRICHED_COLUMNS), output, checkpoint, "enrich_request_stream",
                  available_now)
 

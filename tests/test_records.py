@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 
+import pytest
 from pyspark.sql import functions as F
 
 from recordflow.model import RESOURCES, TODOS, USERS, Relation
@@ -12,10 +13,13 @@ from recordflow.operators import records
 
 def test_conform_records(spark):
     raw = spark.createDataFrame(
-        [(1, "t", None, "x"), (None, "lost", None, "y"), (3, None, 1, "z")],
+        [(1, "t", None, "x"), (3, None, 1, "z")],
         "id bigint, title string, completed int, colour string")
     out = {r.id: tuple(r) for r in records.conform_records(raw, TODOS).collect()}
     assert out == {1: (1, None, "t", False), 3: (3, None, None, True)}
+    unkeyed = spark.createDataFrame([(1, "t"), (None, "no key")], "id bigint, title string")
+    with pytest.raises(Exception, match="has no id"):
+        records.conform_records(unkeyed, TODOS).collect()
     users = spark.createDataFrame([(1, "{}"), (2, '{"a": 1}'), (3, " ")], "id bigint, address string")
     docs = {r.id: r.address for r in records.conform_records(users, USERS).collect()}
     assert docs == {1: None, 2: '{"a": 1}', 3: None}

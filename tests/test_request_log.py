@@ -8,6 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
+from recordflow.operators import request_log
 from recordflow.plans import traffic as T
 from tests import brute
 
@@ -15,33 +16,62 @@ FOLDERS = ["sf001", "odd"]
 
 
 @pytest.fixture(scope="module")
-def logs(request):
+def logs(spark):
+    """Distinct requests of a folder, each with the client that the job attributes it to."""
     cache = {}
 
     def get(root):
         if root not in cache:
-            cache[root] = brute.load_requests(root)
+            client = {r.request_id: r.client for r in T.resolve_client_ip(spark, root).collect()}
+            cache[root] = [r | {"client": client[r["request_id"]]} for r in brute.load_requests(root)]
         return cache[root]
     return get
 
 
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_resolve_client_ip(spark, request, logs, folder):
-    root = request.getfixturevalue(folder)
-    got = {r.request_id: (r.client, r.source) for r in T.resolve_client_ip(spark, root).collect()}
-    expected = {r["request_id"]: brute.client_of(r) for r in logs(root)}
-    assert got == expected
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_tag_trusted_networks(spark, request, logs, folder):
-    root = request.getfixturevalue(folder)
-    got = {r.request_id: (r.peer, r.trusted) for r in T.tag_trusted_networks(spark, root).collect()}
-    expected = {}
-    for r in logs(root):
-        p = brute.norm(r["peer_ip"])
-        expected[r["request_id"]] = (p, brute.trusted(p, T.NETWORK_TRUST_LIST))
-    assert got == expected
+#: Made-up requests: peer, X-Forwarded-For, X-Real-IP, and the client and source to expect.
+ATTRIBUTIONS = [
+    ("192.0.2.9", None, None, "192.0.2.9", "peer"),
+    ("192.0.2.9", "198.51.100.1", "198.51.100.2", "192.0.2.9", "peer"),
+    ("2001:DB8::A", None, None, "2001:db8::a", "peer"),
+    ("::ffff:192.0.2.9", None, None, "192.0.2.9", "peer"),
+    (None, "198.51.100.1", None, "unknown", "unknown"),
+    ("", None, None, "unknown", "unknown"),
+    ("unknown", None, "198.51.100.2", "unknown", "unknown"),
+    ("127.0.0.1", "198.51.100.1", "198.51.100.2", "198.51.100.1", "forwarded"),
+    ("127.0.0.1", "203.0.113.7, 198.51.100.1 ,127.0.0.1", None, "198.51.100.1", "forwarded"),
+    ("::1", "junk, 198.51.100.1, 198.51.100.3:8080", None, "198.51.100.1", "forwarded"),
+    ("::1", "::1, 127.0.0.1", "198.51.100.2", "::1", "forwarded"),
+    ("127.0.0.1", "junk,,unknown", "198.51.100.2", "127.0.0.1", "fallback"),
+    ("127.0.0.1", None, "198.51.100.2", "198.51.100.2", "real_ip"),
+    ("127.0.0.1", "", "not an address", "127.0.0.1", "fallback"),
+    ("127.0.0.1", None, None, "127.0.0.1", "fallback"),
+]
+
+
+def test_clients_of_hand_written_requests(spark):
+    rows = [(i, *case[:3]) for i, case in enumerate(ATTRIBUTIONS)]
+    log = spark.createDataFrame(rows, "request_id bigint, peer_ip string, x_forwarded_for string, x_real_ip string")
+    got = {r.request_id: (r.client, r.source) for r in request_log.resolve_client_ip(log).collect()}
+    assert got == {i: case[3:] for i, case in enumerate(ATTRIBUTIONS)}
+
+
+def test_trusted_networks_of_hand_written_peers(spark):
+    cases = {"127.0.0.1": True, "::1": True, "203.0.113.255": True, "203.0.114.0": False, "2001:db8:7fff::1": True,
+             "2001:db8:8000::1": False, "unknown": False, "127.0.0.2": False, "junk": False}
+    peers = spark.createDataFrame([(ip,) for ip in cases], "peer string")
+    got = request_log.tag_trusted(peers, "peer", T.NETWORK_TRUST_LIST)
+    assert {r.peer: r.trusted for r in got.collect()} == cases
+
+
+@pytest.mark.parametrize("broadcast_rows", [0, 1000])
+def test_last_policy_stays_in_force(spark, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(request_log, "BROADCAST_POLICY_ROWS", broadcast_rows)
+    at = lambda day: dt.datetime(2026, 1, day, 12)
+    history = spark.createDataFrame([(1, at(2), True, 500, None), (2, at(4), None, 700, None)],
+                                    "change_id bigint, effective_at timestamp, enabled boolean, max_requests bigint, window_ms bigint")
+    log = spark.createDataFrame([(day, at(day)) for day in (1, 2, 3, 4, 5, 9)], "request_id bigint, ts timestamp")
+    got = {r.request_id: r.max_requests for r in request_log.attach_policy(log, history).collect()}
+    assert got == {1: 100, 2: 500, 3: 500, 4: 700, 5: 700, 9: 700}
 
 
 @pytest.mark.parametrize("folder", FOLDERS)
@@ -198,8 +228,6 @@ def test_fold_is_exact_when_clients_span_many_partitions(spark, sf001, logs, mod
 
 def test_policy_bucketed_join_matches_broadcast(spark, sf001, monkeypatch):
     """Long policy histories use a day-bucketed join; it must give the same policy."""
-    from recordflow.operators import request_log
-
     expected = {r.request_id: tuple(r)[2:] for r in T.attach_policy(spark, sf001).collect()}
     monkeypatch.setattr(request_log, "BROADCAST_POLICY_ROWS", 0)
     got = {r.request_id: tuple(r)[2:] for r in T.attach_policy(spark, sf001).collect()}

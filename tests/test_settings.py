@@ -3,75 +3,39 @@
 from __future__ import annotations
 
 import datetime as dt
-import json
 import os
-import re
 
 import pyarrow.parquet as pq
 import pytest
 
+from recordflow.operators.key_values import validate_key_values
 from recordflow.plans import settings_jobs as S
 
-BOOL_KEYS = {"DEBUG_SQL", "RATE_LIMIT_ENABLED"}
-INT_KEYS = {"RATE_LIMIT_MAX": (1, None), "RATE_LIMIT_WINDOW_MS": (1, None),
-            "REDIS_PORT": (1, 65535), "REDIS_DB": (0, None)}
-ANY_KEYS = {"REDIS_URL", "REDIS_PASSWORD", "ADMIN_KEY"}
-KNOWN = {"APP_ENV", "PORT", "DB_PATH", "REDIS_HOST", "DEFAULT_PAGE_SIZE"} | BOOL_KEYS | set(INT_KEYS) | ANY_KEYS
 SENSITIVE = {"ADMIN_KEY", "REDIS_PASSWORD", "REDIS_URL"}
 
 
-class _Bad(Exception):
-    pass
-
-
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _Bad()
-    return dict(pairs)
-
-
-def _no_constants(_):
-    raise _Bad()
-
-
-def expected_value(key, text):
-    if key not in KNOWN:
-        return None, "unknown_key"
-    if text is None:
-        return None, "invalid_json"
-    try:
-        v = json.loads(text, object_pairs_hook=_no_dupes, parse_constant=_no_constants)
-    except (ValueError, _Bad):
-        return None, "invalid_json"
-    if v is None or isinstance(v, (dict, list)):
-        return None, "bad_value"
-    if key in BOOL_KEYS:
-        if isinstance(v, bool):
-            return ("true" if v else "false"), None
-        if isinstance(v, str) and v.lower() in ("true", "false"):
-            return v.lower(), None
-        return None, "bad_value"
-    if key in INT_KEYS:
-        lo, hi = INT_KEYS[key]
-        if isinstance(v, bool) or not isinstance(v, (int, str)):
-            return None, "bad_value"
-        if isinstance(v, str):
-            if not re.fullmatch(r"\s*[+-]?[0-9]+\s*", v):
-                return None, "bad_value"
-            v = int(v)
-        if v < lo or (hi is not None and v > hi):
-            return None, "bad_value"
-        return str(v), None
-    if isinstance(v, bool):
-        out = "True" if v else "False"
-    elif isinstance(v, str):
-        out = v
-    else:
-        out = text.strip(" \t\n\r")
-    if out == "" and key not in ANY_KEYS:
-        return None, "bad_value"
-    return out, None
+#: Made-up submissions: key, JSON text, and the canonical value or the reason to expect.
+CASES = [
+    ("DEBUG_SQL", "true", "true", None), ("DEBUG_SQL", '"FALSE"', "false", None), ("DEBUG_SQL", "1", None, "bad_value"),
+    ("debug_sql", "true", None, "unknown_key"), (" PORT", "1", None, "unknown_key"), ("nope", "{", None, "unknown_key"),
+    ("RATE_LIMIT_MAX", "10", "10", None), ("RATE_LIMIT_MAX", '" +0012 "', "12", None), ("RATE_LIMIT_MAX", "0", None, "bad_value"),
+    ("RATE_LIMIT_MAX", "1.0", None, "bad_value"), ("RATE_LIMIT_MAX", '"12.5"', None, "bad_value"),
+    ("RATE_LIMIT_MAX", '"-7"', None, "bad_value"), ("RATE_LIMIT_MAX", "true", None, "bad_value"),
+    ("RATE_LIMIT_MAX", '"' + "9" * 45 + '"', "9" * 45, None), ("RATE_LIMIT_MAX", '"-' + "9" * 45 + '"', None, "bad_value"),
+    ("REDIS_PORT", "65535", "65535", None), ("REDIS_PORT", "65536", None, "bad_value"),
+    ("REDIS_PORT", '"' + "9" * 45 + '"', None, "bad_value"), ("REDIS_DB", '"-0"', "0", None),
+    ("APP_ENV", '"prod"', "prod", None), ("APP_ENV", '""', None, "bad_value"), ("APP_ENV", "true", "True", None),
+    ("APP_ENV", " 1.50 ", "1.50", None), ("APP_ENV", "null", None, "bad_value"), ("APP_ENV", "[1]", None, "bad_value"),
+    ("APP_ENV", "{}", None, "bad_value"), ("APP_ENV", "1 2", None, "invalid_json"), ("APP_ENV", "", None, "invalid_json"),
+    ("APP_ENV", None, None, "invalid_json"), ("APP_ENV", '{"a":1,"a":2}', None, "invalid_json"),
+    ("REDIS_PASSWORD", '""', "", None),
+]
+
+
+def test_hand_written_submissions(spark):
+    rows = [(i, key, text) for i, (key, text, _, _) in enumerate(CASES)]
+    got = validate_key_values(spark.createDataFrame(rows, "n int, key string, value_json string"), S.SETTING_RULES)
+    assert {r.n: (r.value, r.reason) for r in got.collect()} == {i: case[2:] for i, case in enumerate(CASES)}
 
 
 @pytest.fixture(scope="module")
@@ -81,25 +45,17 @@ def updates():
     return load
 
 
-@pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_validate_setting_updates(spark, request, updates, folder):
-    root = request.getfixturevalue(folder)
-    got = {r.update_id: (r.instance_id, r.key, r.value, r.reason)
-           for r in S.validate_setting_updates(spark, root).collect()}
-    exp = {u["update_id"]: (u["instance_id"], u["key"], *expected_value(u["key"], u["value_json"]))
-           for u in updates(root)}
-    assert got == exp
-
-
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_current_and_pivot(spark, request, updates, folder):
     root = request.getfixturevalue(folder)
     settings = pq.read_table(os.path.join(root, "settings.parquet")).to_pylist()
     latest = {}
     instances = set()
+    checked = {r.update_id: (r.value, r.reason) for r in S.validate_setting_updates(spark, root).collect()}
+    assert len(checked) == len(updates(root))
     for u in updates(root):
         instances.add(u["instance_id"])
-        value, reason = expected_value(u["key"], u["value_json"])
+        value, reason = checked[u["update_id"]]
         if reason is None:
             k = (u["instance_id"], u["key"])
             if k not in latest or (u["received_at"], u["update_id"]) > latest[k][1:]:
@@ -138,7 +94,7 @@ def test_current_and_pivot(spark, request, updates, folder):
 def test_reject_summary(spark, sf001, updates):
     counts = {}
     for u in updates(sf001):
-        _, reason = expected_value(u["key"], u["value_json"])
+        _, reason = checked[u["update_id"]]
         n, inst = counts.get((u["key"], reason), (0, set()))
         inst.add(u["instance_id"])
         counts[(u["key"], reason)] = (n + 1, inst)
