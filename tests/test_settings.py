@@ -92,9 +92,10 @@ def test_current_and_pivot(spark, request, updates, folder):
 
 
 def test_reject_summary(spark, sf001, updates):
+    reasons = {r.update_id: r.reason for r in S.validate_setting_updates(spark, sf001).collect()}
     counts = {}
     for u in updates(sf001):
-        _, reason = checked[u["update_id"]]
+        reason = reasons[u["update_id"]]
         n, inst = counts.get((u["key"], reason), (0, set()))
         inst.add(u["instance_id"])
         counts[(u["key"], reason)] = (n + 1, inst)
