@@ -67,10 +67,10 @@ def upsert_by_key(table: DataFrame, changes: DataFrame, key: str, value: str, no
                   order: str = "seq") -> tuple[DataFrame, DataFrame]:
     """Set ``value`` (and ``updated``) for each changed key, inserting unknown keys.
 
-    The last change per key (highest ``order``) wins.  Returns the new table
-    and one row per changed key with ``action`` ``updated`` or ``created``.
+    The last change per key (highest ``order``) wins, also when it sets null.  Returns
+    the new table and one row per changed key with ``action`` ``updated`` or ``created``.
     """
-    latest = changes.groupBy(key).agg(F.max_by(F.col(value), F.col(order)).alias("__new"))
+    latest = changes.groupBy(key).agg(F.max_by(F.struct(F.col(value).alias("v")), F.col(order)).alias("__new"))
     joined = table.withColumn("__exists", F.lit(True)).join(latest, key, "full_outer")
     exists = F.col("__exists").isNotNull()
     cols = []
@@ -78,7 +78,7 @@ def upsert_by_key(table: DataFrame, changes: DataFrame, key: str, value: str, no
         if f.name == key:
             cols.append(F.col(key))
         elif f.name == value:
-            cols.append(F.coalesce(F.col("__new"), F.col(value)).alias(value))
+            cols.append(F.when(F.col("__new").isNotNull(), F.col("__new.v")).otherwise(F.col(value)).alias(value))
         elif f.name == updated:
             cols.append(F.when(F.col("__new").isNotNull() | ~exists, now.cast(f.dataType))
                         .otherwise(F.col(updated)).alias(updated))

@@ -7,12 +7,14 @@ nothing, into a store under the session's work folder.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recordflow.functions.documents import decode_documents
 from recordflow.model import POSTS, RESOURCES, USERS
 from recordflow.session import fresh_path
 from recordflow.sources import loader
-from recordflow.sources.json_files import export_json, read_json_collection
+from recordflow.sources.json_files import export_json, read_json_collection, read_json_lines
+from recordflow.sources.store import read_store, write_version
 from recordflow.sources.tables import scan_table
 
 #: Typed fields decoded from the users' address and company documents.
@@ -26,6 +28,10 @@ USER_DOCUMENT_FIELDS = {
         "bs": ("$.bs", "string")}),
 }
 
+#: Columns of a loaded record dump: those of all six tables.
+DUMP_COLUMNS = ("id", "userId", "postId", "albumId", "name", "username", "email", "phone", "website",
+                "address", "company", "title", "body", "url", "thumbnailUrl", "completed")
+
 
 def source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: scan_table(spark, root, n) for n in RESOURCES.tables}
@@ -48,6 +54,27 @@ def full_refresh(spark: SparkSession, root: str, store: str) -> DataFrame:
     return loader.full_refresh(spark, RESOURCES, source_tables(spark, root), store)
 
 
+def load_with_quarantine(spark: SparkSession, root: str, store: str | None = None) -> DataFrame:
+    """Load the rows of the six tables that break no key rule; report the others."""
+    return loader.load_with_quarantine(spark, RESOURCES, source_tables(spark, root),
+                                       store or fresh_path(spark, "store"))
+
+
+def load_record_dump(spark: SparkSession, dump: str, store: str | None = None) -> DataFrame:
+    """Load the six collections ``<dump>/<table>`` of JSON lines into a store, or nothing.
+
+    Returns every loaded record with the columns of all six tables.
+    """
+    store = store or fresh_path(spark, "store")
+    write_version(spark, store, {n: read_json_lines(spark, f"{dump}/{n}", s) for n, s in RESOURCES.tables.items()},
+                  RESOURCES.load_order())
+    out = None
+    for name, df in read_store(spark, store, RESOURCES.tables).items():
+        part = df.withColumn("table_name", F.lit(name))
+        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
+    return out.select("table_name", *DUMP_COLUMNS)
+
+
 def read_posts_collection(spark: SparkSession, path: str) -> DataFrame:
     """Posts from files of JSON arrays, typed by the posts schema."""
     return read_json_collection(spark, path, POSTS.schema)

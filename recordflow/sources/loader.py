@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recordflow.model import Model
+from recordflow.model import Model, Relation, TableSpec
+from recordflow.session import fresh_path
 from recordflow.sources.store import read_store, write_version
+from recordflow.sources.tables import save_table
 
 
 def _flag_repeats(df: DataFrame, column: str, flag: str) -> DataFrame:
@@ -106,3 +108,56 @@ def full_refresh(spark: SparkSession, model: Model, tables: dict[str, DataFrame]
     rows = [(n, counts_before[n], after[n].count() if after else 0, replaced) for n in names]
     return spark.createDataFrame(rows, "table_name string, rows_before bigint, rows_after bigint, "
                                        "replaced boolean")
+
+
+def _repeated_values(rows: DataFrame, spec: TableSpec, column: str) -> DataFrame:
+    """Tag rows whose non-null ``column`` is already held by a row with a smaller key."""
+    firsts = (rows.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("__v"))
+              .agg(F.min(spec.key).alias("__first"), F.count(F.lit(1)).alias("__n"))
+              .where(F.col("__n") > 1).select("__v", "__first"))
+    held = rows.where(F.col(column).isNotNull()).join(firsts, F.col(column) == F.col("__v"), "left")
+    repeated = F.when(F.col(spec.key) > F.col("__first"), F.lit(f"repeated_{column}"))
+    held = held.withColumn("reason", F.coalesce("reason", repeated)).drop("__v", "__first")
+    return held.unionByName(rows.where(F.col(column).isNull()))
+
+
+def _broken_references(rows: DataFrame, parents: DataFrame, relation: Relation) -> DataFrame:
+    """Tag rows whose parent row is missing or itself tagged; null foreign keys pass."""
+    fk = F.col(relation.foreign_key)
+    keys = (parents.groupBy(F.col(relation.parent_key).alias("__pk"))
+            .agg(F.bool_and(F.col("reason").isNotNull()).alias("__bad")))
+    linked = rows.where(fk.isNotNull()).join(keys, fk == F.col("__pk"), "left")
+    broken = (F.when(F.col("__pk").isNull(), F.lit("missing_parent"))
+              .when(F.col("__bad"), F.lit("quarantined_parent")))
+    linked = linked.withColumn("reason", F.coalesce("reason", broken)).drop("__pk", "__bad")
+    return linked.unionByName(rows.where(fk.isNull()))
+
+
+def load_with_quarantine(spark: SparkSession, model: Model, tables: dict[str, DataFrame],
+                         store: str) -> DataFrame:
+    """Load the rows that break no key rule; set the others aside with a reason.
+
+    Exact copies count as one row.  Tables are checked parents first, so a row
+    below a quarantined one is quarantined too, at any depth.  ``store`` gets one new
+    version with every table and, as ``<table>_quarantine``, its refused rows in full.
+    Rows with a null foreign key or unique value stay out of the joins, where they
+    would all meet in one task.  Returns ``table_name, id, reason`` of refused rows.
+    """
+    folder, tagged = fresh_path(spark, "checked-tables"), {}
+    for level in model.load_order():
+        for name in level:
+            spec, relation = model.spec(name), model.parent_of(name)
+            rows = tables[name].select(*spec.columns).distinct().withColumn("reason", F.lit(None).cast("string"))
+            for column in spec.unique:
+                rows = _repeated_values(rows, spec, column)
+            if relation is not None:
+                rows = _broken_references(rows, tagged[relation.parent], relation)
+            tagged[name] = save_table(rows, f"{folder}/{name}.parquet")
+    refused = {n: df.where(F.col("reason").isNotNull()) for n, df in tagged.items()}
+    write_version(spark, store, {n: df.where(F.col("reason").isNull()).drop("reason") for n, df in tagged.items()},
+                  model.load_order(), extra={f"{n}_quarantine": df for n, df in refused.items()})
+    out = None
+    for name, df in refused.items():
+        part = df.select(F.lit(name).alias("table_name"), F.col(model.spec(name).key).alias("id"), "reason")
+        out = part if out is None else out.unionByName(part)
+    return out

@@ -11,6 +11,12 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def save_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` to the new Parquet table ``path`` and return that table."""
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read a registered table from ``root`` with its declared schema.
 

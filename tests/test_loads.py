@@ -12,7 +12,7 @@ import pytest
 from recordflow.model import POSTS, RESOURCES
 from recordflow.plans import load_jobs
 from recordflow.sources import loader
-from recordflow.sources.json_files import read_json_collection
+from recordflow.sources.json_files import read_json_collection, read_json_lines
 from recordflow.sources.store import read_store, write_version
 
 PARENT = {r.child: (r.parent, r.foreign_key) for r in RESOURCES.relations}
@@ -166,3 +166,44 @@ def test_users_document_fields(spark, request, folder):
     exp = {u["id"]: _doc_fields(u["address"], addr) + _doc_fields(u["company"], comp) for u in users}
     got = {r.id: tuple(r)[1:] for r in load_jobs.users_document_fields(spark, root).collect()}
     assert got == exp
+
+
+def test_quarantine_follows_broken_references(spark, scratch):
+    clean = _clean_tables(spark)
+    more = {
+        "users": [(3, None, "ann", None, None, None, None, None), (4, None, None, None, None, None, None, None),
+                  (5, None, None, None, None, None, None, None), (5, None, None, None, None, None, None, None)],
+        "posts": [(3, 3, "t", "b"), (4, 99, "t", "b")],
+        "comments": [(2, 3, "n", "e", "b"), (3, 4, "n", "e", "b"), (4, None, "n", "e", "b"), (5, 77, "n", "e", "b")]}
+    tables = {n: df.union(spark.createDataFrame(more[n], df.schema)) if n in more else df for n, df in clean.items()}
+    store = os.path.join(scratch, "store")
+    refused = loader.load_with_quarantine(spark, RESOURCES, tables, store).collect()
+    assert {tuple(r) for r in refused} == {
+        ("users", 3, "repeated_username"), ("posts", 3, "quarantined_parent"), ("posts", 4, "missing_parent"),
+        ("comments", 2, "quarantined_parent"), ("comments", 3, "quarantined_parent"), ("comments", 5, "missing_parent")}
+    loaded = read_store(spark, store, [*RESOURCES.tables, "users_quarantine"])
+    assert sorted(r.id for r in loaded["users"].collect()) == [1, 2, 4, 5]
+    assert [r.username for r in loaded.pop("users_quarantine").collect()] == ["ann"]
+    assert all(r.violations == 0 for r in loader.violation_counts(RESOURCES, loaded).collect())
+
+
+def test_json_lines_are_read_leniently_but_not_lossily(spark, scratch):
+    # Made-up records.
+    lines = ['{"id": 1, "title": "a\\nb", "completed": 1, "extra": {"x": 1}}', '{"id": 2, "userId": 7}']
+    good, bad = os.path.join(scratch, "good.json"), os.path.join(scratch, "bad.json")
+    with open(good, "w", encoding="utf-8") as fh:
+        fh.write("\n".join(lines))
+    rows = sorted(map(tuple, read_json_lines(spark, good, RESOURCES.spec("todos")).collect()))
+    assert rows == [(1, None, "a\nb", True), (2, 7, None, False)]
+    for wrong in ('{"title": "no key"}', '{"id": "seven"}', '{"id": 3'):
+        with open(bad, "w", encoding="utf-8") as fh:
+            fh.write("\n".join([*lines, wrong]))
+        with pytest.raises(Exception):
+            read_json_lines(spark, bad, RESOURCES.spec("todos")).collect()
+
+
+def test_mistyped_field_in_an_array_file_fails(spark, scratch):
+    with open(os.path.join(scratch, "posts.json"), "w", encoding="utf-8") as fh:
+        json.dump([{"id": 1}, {"id": "7"}], fh)
+    with pytest.raises(Exception):
+        read_json_collection(spark, scratch, POSTS.schema).collect()

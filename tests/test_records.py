@@ -41,13 +41,13 @@ def test_unique_and_foreign_keys(spark):
 def test_upsert_by_key(spark):
     table = spark.createDataFrame([(1, "A", "1", "d", "t0"), (2, "B", "2", "d", "t0")],
                                   "id bigint, key string, value string, description string, updated_at string")
-    changes = spark.createDataFrame([(1, "A", "9"), (2, "A", "10"), (3, "C", "3")],
+    changes = spark.createDataFrame([(1, "A", "9"), (2, "A", "10"), (3, "C", "3"), (4, "B", None)],
                                     "seq bigint, key string, value string")
     new, report = records.upsert_by_key(table, changes, "key", "value", F.lit("t1"),
                                         new_defaults={"description": F.lit("")})
     rows = {r.key: (r.value, r.description, r.updated_at) for r in new.collect()}
-    assert rows == {"A": ("10", "d", "t1"), "B": ("2", "d", "t0"), "C": ("3", "", "t1")}
-    assert {r.key: r.action for r in report.collect()} == {"A": "updated", "C": "created"}
+    assert rows == {"A": ("10", "d", "t1"), "B": (None, "d", "t1"), "C": ("3", "", "t1")}
+    assert {r.key: r.action for r in report.collect()} == {"A": "updated", "B": "updated", "C": "created"}
 
 
 def test_encode_preview_mask(spark):
