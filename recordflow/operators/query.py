@@ -23,6 +23,10 @@ from recordflow.operators.ranking import dense_positions
 DEFAULT_PAGE_SIZE = 10
 MAX_PAGE_SIZE = 100
 
+#: From this offset on, pages and slices are cut from a distributed ranking, because a
+#: sorted limit makes every task keep all rows before the page.  The rows are the same.
+DEEP_OFFSET = 10_000
+
 _NO_MATCH = object()
 
 
@@ -134,16 +138,26 @@ def page_bounds(page, limit, default_size: int = DEFAULT_PAGE_SIZE,
     return (page_n - 1) * size, size
 
 
+def _cut(df: DataFrame, order: Sequence[Column], offset: int, size: int, position: str, first: int,
+         dtype: str, deep: int) -> DataFrame:
+    """``size`` rows of ``order`` after the first ``offset``, numbered from ``first``."""
+    if offset < deep:
+        return _positions_in(df.orderBy(*order).offset(offset).limit(size), order, position, first, dtype)
+    ranked = dense_positions(df, order, position, start=0)
+    return (ranked.where((F.col(position) >= offset) & (F.col(position) < offset + size))
+            .withColumn(position, (F.col(position) + (first - offset)).cast(dtype)))
+
+
 def paginate(df: DataFrame, order: Sequence[Column], page, limit,
-             position: str = "position") -> DataFrame:
+             position: str = "position", deep: int = DEEP_OFFSET) -> DataFrame:
     """One page in ``order`` with a 1-based ``position`` within the page."""
     offset, size = page_bounds(page, limit)
-    rows = df.orderBy(*order).offset(offset).limit(size)
-    return _positions_in(rows, order, position, 1, "int")
+    return _cut(df, order, offset, size, position, 1, "int", deep)
 
 
 def slice_rows(df: DataFrame, order: Sequence[Column], start, end=None,
-               position: str = "position", max_size: int = MAX_PAGE_SIZE) -> DataFrame:
+               position: str = "position", max_size: int = MAX_PAGE_SIZE,
+               deep: int = DEEP_OFFSET) -> DataFrame:
     """Rows ``[start, end)`` of ``order`` with their zero-based position.
 
     At most ``max_size`` rows when ``end`` is given; an ``end`` below ``start``
@@ -155,8 +169,7 @@ def slice_rows(df: DataFrame, order: Sequence[Column], start, end=None,
         raise ValueError("start and end must not be negative")
     if end is not None:
         count = min(max(int(end) - start_n, 0), max_size)
-        rows = df.orderBy(*order).offset(start_n).limit(count)
-        return _positions_in(rows, order, position, start_n, "bigint")
+        return _cut(df, order, start_n, count, position, start_n, "bigint", deep)
     ranked = dense_positions(df, order, position, start=0)
     return ranked.where(F.col(position) >= start_n)
 
@@ -191,6 +204,28 @@ def list_query(df: DataFrame, spec: TableSpec, filters: Mapping[str, str] | None
     return paginate(rows, ordering, page, limit)
 
 
+def _listed_parents(parent: DataFrame, child: DataFrame, relation: Relation) -> DataFrame:
+    """``__pk, found``: every parent key and every non-null foreign key of the children, once."""
+    stored = parent.select(F.col(relation.parent_key).alias("__pk"), F.lit(True).alias("found"))
+    named = (child.where(F.col(relation.foreign_key).isNotNull())
+             .select(F.col(relation.foreign_key).alias("__pk"), F.lit(False).alias("found")))
+    return stored.unionByName(named).groupBy("__pk").agg(F.max("found").alias("found"))
+
+
+def _child_pages(child: DataFrame, foreign_key: str, order: Sequence[Column], offset: int,
+                 size: int) -> DataFrame:
+    """One page of each parent's children, with their ``position`` in it from 1.
+
+    The filter on ``row_number`` becomes a window group limit, so a parent with a
+    huge number of children ships at most ``offset + size`` rows per task.
+    """
+    w = Window.partitionBy(foreign_key).orderBy(*order)
+    return (child.where(F.col(foreign_key).isNotNull())
+            .withColumn("position", F.row_number().over(w))
+            .where((F.col("position") <= offset + size) & (F.col("position") > offset))
+            .withColumn("position", (F.col("position") - offset).cast("int")))
+
+
 def children_first_page(parent: DataFrame, child: DataFrame, relation: Relation,
                         child_key: str, size: int = DEFAULT_PAGE_SIZE,
                         parent_name: str = "parent_id", child_name: str = "child_id") -> DataFrame:
@@ -198,26 +233,30 @@ def children_first_page(parent: DataFrame, child: DataFrame, relation: Relation,
 
     Parents are every parent row and every non-null foreign key of the
     children; ``found`` tells whether the parent row exists.  A parent without
-    children gives one row with null ``position`` and child id.  The per-parent
-    ``row_number`` filter becomes a window group limit, so a parent with a huge
-    number of children only ships ``size`` rows per task into the shuffle.
+    children gives one row with null ``position`` and child id.
+    """
+    fk = relation.foreign_key
+    page = _child_pages(child.select(fk, child_key), fk, [F.col(child_key).asc()], 0, size)
+    return (_listed_parents(parent, child, relation).join(page, F.col("__pk") == F.col(fk), "left")
+            .select(F.col("__pk").alias(parent_name), "found", "position", F.col(child_key).alias(child_name)))
+
+
+def children_list(parent: DataFrame, child: DataFrame, relation: Relation, spec: TableSpec,
+                  columns: Mapping[str, str], filters: Mapping[str, str] | None = None,
+                  q: str | None = None, sort: str | None = None, order: str | None = None,
+                  page=None, limit=None, parent_name: str = "parent_id") -> DataFrame:
+    """The composed list read applied to every parent's children separately.
+
+    Parents are those of :func:`children_first_page`.  ``columns`` maps child columns
+    to output names.  A missing parent gives one row with ``found`` false, an empty
+    page one row with ``found`` true; their other columns are null.
     """
     fk = relation.foreign_key
-    w = Window.partitionBy(fk).orderBy(F.col(child_key).asc())
-    page = (child.where(F.col(fk).isNotNull())
-            .select(fk, child_key, F.row_number().over(w).alias("position"))
-            .where(F.col("position") <= size))
-    parent_keys = parent.select(F.col(relation.parent_key).alias("__pk")).distinct()
-    with_found = page.join(parent_keys.withColumn("__found", F.lit(True)),
-                           page[fk] == F.col("__pk"), "left")
-    listed = with_found.select(F.col(fk).alias(parent_name),
-                               F.coalesce(F.col("__found"), F.lit(False)).alias("found"),
-                               F.col("position").cast("int").alias("position"),
-                               F.col(child_key).alias(child_name))
-    child_parents = child.where(F.col(fk).isNotNull()).select(F.col(fk).alias("__ck"))
-    childless = (parent_keys.join(child_parents, parent_keys["__pk"] == child_parents["__ck"],
-                                  "left_anti")
-                 .select(F.col("__pk").alias(parent_name), F.lit(True).alias("found"),
-                         F.lit(None).cast("int").alias("position"),
-                         F.lit(None).cast(child.schema[child_key].dataType).alias(child_name)))
-    return listed.unionByName(childless)
+    offset, size = page_bounds(page, limit)
+    selected = search_text(filter_equals(child, spec, filters or {}), spec.searchable, q)
+    pages = _child_pages(selected, fk, sort_columns(spec, sort, order), offset, size)
+    pages = pages.select(F.col(fk).alias("__fk"), "position", *[F.col(c).alias(f"__{n}") for c, n in columns.items()])
+    return (_listed_parents(parent, child, relation)
+            .join(pages, (F.col("__pk") == F.col("__fk")) & F.col("found"), "left")
+            .select(F.col("__pk").alias(parent_name), "found", "position",
+                    *[F.col(f"__{n}").alias(n) for n in columns.values()]))

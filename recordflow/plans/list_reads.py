@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.text import ASCII_LOWER, ASCII_UPPER
-from recordflow.model import COMMENTS, PHOTOS, POSTS, Relation
+from recordflow.model import COMMENTS, PHOTOS, POSTS, TODOS, Relation
 from recordflow.operators import query
 from recordflow.sources.tables import scan_table
 
@@ -161,3 +161,20 @@ ranked AS (SELECT postId, id, row_number() OVER (PARTITION BY postId ORDER BY id
 SELECT p.post_id, EXISTS (SELECT 1 FROM posts x WHERE x.id = p.post_id) AS found,
        CAST(r.position AS INTEGER) AS position, r.id AS comment_id
 FROM parents p LEFT JOIN ranked r ON r.postId = p.post_id AND r.position <= 10"""
+
+
+def children_list_query(spark: SparkSession, root: str) -> DataFrame:
+    """Page 2 of 3 of every user's done todos containing 'Ka', by title descending."""
+    users, todos = scan_table(spark, root, "users"), scan_table(spark, root, "todos")
+    return query.children_list(users, todos, Relation("users", "todos", "userId"), TODOS,
+                               {"id": "todo_id", "title": "title"}, filters={"completed": "true"}, q="Ka",
+                               sort="title", order="Desc", page="2", limit="3", parent_name="user_id")
+
+
+CHILDREN_LIST_QUERY_SQL = f"""
+WITH requested AS (SELECT id AS user_id FROM users UNION SELECT userId FROM todos WHERE userId IS NOT NULL),
+ranked AS (SELECT userId, id, title, row_number() OVER (PARTITION BY userId ORDER BY title DESC, id) - 3 AS position
+           FROM todos WHERE completed AND contains({_fold_sql('title')}, 'ka'))
+SELECT r.user_id, u.id IS NOT NULL AS found, CAST(t.position AS INTEGER) AS position, t.id AS todo_id, t.title
+FROM requested r LEFT JOIN users u ON u.id = r.user_id
+LEFT JOIN ranked t ON t.userId = u.id AND t.position BETWEEN 1 AND 3"""

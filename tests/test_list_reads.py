@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from recordflow.model import POSTS
+from recordflow.model import POSTS, TODOS, Relation
 from recordflow.operators import query
 from recordflow.plans import list_reads as L
 from tests.oracle import check_against_sql
@@ -21,6 +21,7 @@ CASES = [
     ("paginate_photos", L.paginate_photos, L.PAGINATE_PHOTOS_SQL),
     ("slice_posts", L.slice_posts, L.SLICE_POSTS_SQL),
     ("children_first_page", L.children_first_page, L.CHILDREN_FIRST_PAGE_SQL),
+    ("children_list_query", L.children_list_query, L.CHILDREN_LIST_QUERY_SQL),
 ]
 
 
@@ -91,7 +92,6 @@ def test_children_page_reports_missing_and_childless(spark):
     posts = spark.createDataFrame([(1,), (2,)], "id bigint")
     comments = spark.createDataFrame([(i, 1) for i in range(1, 13)] + [(50, 9), (51, None)],
                                      "id bigint, postId bigint")
-    from recordflow.model import Relation
     out = query.children_first_page(posts, comments, Relation("posts", "comments", "postId"), "id",
                                     10, "post_id", "comment_id").collect()
     by_post = {}
@@ -101,3 +101,24 @@ def test_children_page_reports_missing_and_childless(spark):
     assert by_post[2] == [(True, None, None)]
     assert by_post[9] == [(False, 1, 50)]
     assert None not in by_post
+
+
+def test_children_list_options_apply_per_parent(spark):
+    users = spark.createDataFrame([(1,), (2,)], "id bigint")
+    todos = spark.createDataFrame(
+        [(1, 1, "KA", True), (2, 1, "ka b", True), (3, 1, "ka a", True), (4, 1, "ka", False), (5, 1, None, True),
+         (6, 9, "ka", True), (7, None, "ka", True)], "id bigint, userId bigint, title string, completed boolean")
+    out = query.children_list(users, todos, Relation("users", "todos", "userId"), TODOS, {"id": "todo"},
+                              filters={"completed": "true"}, q="ka", sort="title", order="desc", page=1, limit=2)
+    assert sorted(map(tuple, out.collect()), key=str) == [
+        (1, True, 1, 2), (1, True, 2, 3), (2, True, None, None), (9, False, None, None)]
+
+
+def test_deep_pages_equal_sorted_limits(spark):
+    df = spark.range(0, 500).select("id", (F.col("id") % 7).alias("userId"))
+    order = query.sort_columns(POSTS, "userId", "desc")
+    for page, limit in ((1, 30), (4, 30), (17, 30), (30, 30)):
+        near, deep = (sorted(map(tuple, query.paginate(df, order, page, limit, deep=d).collect())) for d in (10**6, 0))
+        assert near == deep
+    near, deep = (sorted(map(tuple, query.slice_rows(df, order, 450, 520, deep=d).collect())) for d in (10**6, 0))
+    assert near == deep and len(near) == 50
