@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.json_values import (is_json_integer_text, json_kind, parse_strict,
@@ -104,8 +104,8 @@ def latest_valid(validated: DataFrame, entity: str, key: str = "key",
     """The latest accepted value per (entity, key), by ``order`` descending.
 
     ``max_by`` over a struct of the order columns picks the winner in one
-    aggregation; rows are shuffled once on ``(entity, key)``, so even a very
-    active entity spreads over its keys.
+    aggregation.  Every task combines its own rows before the shuffle, so a busy
+    ``(entity, key)`` sends one row per task.
     """
     # Rejected rows get a null ordering, which max_by skips; filtering on the
     # computed reason instead would inline the whole validation into the filter.
@@ -113,14 +113,31 @@ def latest_valid(validated: DataFrame, entity: str, key: str = "key",
     ok = validated.select(entity, key, "value", *order, "reason")
     winner = F.max_by(F.when(accepted, F.struct("value", *order)),
                       F.when(accepted, F.struct(*order)))
-    # The aggregate sorts; shuffling on the group keys first keeps the parsing
-    # projection in the map stage, and the aggregation reuses this partitioning.
-    return (ok.repartition(entity, key).groupBy(entity, key).agg(winner.alias("__w"))
+    return (ok.groupBy(entity, key).agg(winner.alias("__w"))
             .where(F.col("__w").isNotNull())
             .select(entity, key, F.col("__w.value").alias("value"),
                     *[F.col(f"__w.{c}").alias(c) for c in order]))
 
 
+def upserts_by_period(validated: DataFrame, period: str, entity: str, key: str = "key",
+                      order: Sequence[str] = ("received_at", "update_id")) -> DataFrame:
+    """What each period's accepted updates did to a store of ``(entity, key)`` rows that starts empty.
+
+    Periods apply in ascending order; within one, only a pair's latest update by
+    ``order`` counts.  ``status`` is ``created`` in a pair's first period and
+    ``updated`` later, so no pass per period is needed.  Periods without an
+    accepted update of a pair give no row.
+    """
+    accepted = F.col("reason").isNull()
+    winner = F.max_by(F.when(accepted, F.struct("value", *order)), F.when(accepted, F.struct(*order)))
+    latest = (validated.select(period, entity, key, "value", *order, "reason")
+              .groupBy(period, entity, key).agg(winner.alias("__w")).where(F.col("__w").isNotNull()))
+    first = F.min(period).over(Window.partitionBy(entity, key))
+    return latest.select(period, entity, key,
+                         F.when(F.col(period) == first, "created").otherwise("updated").alias("status"),
+                         F.col("__w.value").alias("value"), F.col(f"__w.{order[0]}").alias("updated_at"))
+
+
 def current_values(entities: DataFrame, defaults: DataFrame, latest: DataFrame, entity: str,
                    key: str = "key", sensitive: Sequence[str] = (),
                    updated: str = "received_at") -> DataFrame:

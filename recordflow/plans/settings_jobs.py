@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.operators.key_values import (KeyRule, current_values, latest_valid, pivot_values,
-                                             validate_key_values)
+                                             upserts_by_period, validate_key_values)
+from recordflow.operators.records import mask_sensitive
 from recordflow.plans.store_reports import SENSITIVE_SETTING_KEYS
-from recordflow.sources.tables import scan_table
+from recordflow.session import fresh_path
+from recordflow.sources.tables import save_table, scan_table
 
 #: Rule for each known runtime setting key.
 SETTING_RULES = {
@@ -42,9 +44,16 @@ def validated_updates(spark: SparkSession, root: str) -> DataFrame:
     return validate_key_values(updates, SETTING_RULES)
 
 
-def validate_setting_updates(spark: SparkSession, root: str) -> DataFrame:
-    """Canonical value or rejection reason for every settings update."""
-    return validated_updates(spark, root).select("update_id", "instance_id", "key", "value", "reason")
+def validate_setting_updates(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Canonical value or rejection reason for every settings update.
+
+    Writes ``checked.parquet`` with all of them to ``folder`` (by default a new one in
+    the work folder) and ``rejected.parquet`` with the rejected ones as they were sent.
+    """
+    folder = folder or fresh_path(spark, "setting-updates")
+    checked = save_table(validated_updates(spark, root), f"{folder}/checked.parquet")
+    save_table(checked.where(F.col("reason").isNotNull()).drop("value"), f"{folder}/rejected.parquet")
+    return checked.select("update_id", "instance_id", "key", "value", "reason")
 
 
 def setting_reject_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -62,9 +71,29 @@ def _current(spark: SparkSession, root: str, masked: bool) -> DataFrame:
                           sensitive=SENSITIVE_SETTING_KEYS if masked else ())
 
 
-def instance_settings_current(spark: SparkSession, root: str) -> DataFrame:
-    """Every instance's current value of every setting, sensitive values masked."""
-    return _current(spark, root, masked=True)
+def instance_settings_current(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Every instance's current value of every setting, sensitive values masked.
+
+    Written as a table to ``path``, by default a new one in the work folder.
+    """
+    return save_table(_current(spark, root, masked=True), path or fresh_path(spark, "current-settings"))
+
+
+def settings_daily_upsert(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """What each UTC day's valid updates created and updated in the stored settings.
+
+    Writes the store as it is after the last day (``settings.parquet``, one row per
+    instance and key) and the daily changes (``daily.parquet``) to ``folder``, by
+    default a new one in the work folder.  Sensitive values are masked in the result only.
+    """
+    folder = folder or fresh_path(spark, "settings-store")
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86_400).cast("int"))
+    changes = upserts_by_period(validated_updates(spark, root).withColumn("day", day), "day", "instance_id")
+    daily = save_table(changes, f"{folder}/daily.parquet")
+    last = F.max_by(F.struct("value", F.lit("").alias("description"), "updated_at"), "day").alias("last")
+    save_table(daily.groupBy("instance_id", "key").agg(last).select("instance_id", "key", "last.*"),
+               f"{folder}/settings.parquet")
+    return mask_sensitive(daily, "key", "value", SENSITIVE_SETTING_KEYS)
 
 
 def instance_settings_pivot(spark: SparkSession, root: str) -> DataFrame:

@@ -103,3 +103,30 @@ def test_reject_summary(spark, sf001, updates):
     got = {(r.key, r.reason): (r.updates, r.instances)
            for r in S.setting_reject_summary(spark, sf001).collect()}
     assert got == exp
+
+
+def test_tables_are_written(spark, scratch, sf001):
+    checked = S.validate_setting_updates(spark, sf001, f"{scratch}/updates").collect()
+    rejected = spark.read.parquet(f"{scratch}/updates/rejected.parquet").collect()
+    assert {(r.update_id, r.reason) for r in rejected} == {(r.update_id, r.reason) for r in checked if r.reason}
+    current = S.instance_settings_current(spark, sf001, f"{scratch}/current").collect()
+    assert sorted(spark.read.parquet(f"{scratch}/current").collect()) == sorted(current)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_daily_upserts(spark, request, scratch, updates, folder):
+    root = request.getfixturevalue(folder)
+    values = {r.update_id: r.value for r in S.validate_setting_updates(spark, root).collect() if r.reason is None}
+    valid = {u["update_id"]: u for u in updates(root) if u["update_id"] in values}
+    store, expected = {}, {}
+    for u in sorted(valid.values(), key=lambda u: (u["received_at"], u["update_id"])):
+        day, pair = u["received_at"].date(), (u["instance_id"], u["key"])
+        created = pair not in store or expected.get((day, *pair), ("",))[0] == "created"
+        store[pair] = values[u["update_id"]]
+        shown = "***" if u["key"] in SENSITIVE else store[pair]
+        expected[(day, *pair)] = ("created" if created else "updated", shown,
+                                  u["received_at"].astimezone(dt.timezone.utc).replace(tzinfo=None))
+    got = S.settings_daily_upsert(spark, root, f"{scratch}/store").collect()
+    assert {tuple(r)[:3]: tuple(r)[3:] for r in got} == expected and len(got) == len(expected)
+    stored = spark.read.parquet(f"{scratch}/store/settings.parquet").collect()
+    assert {(r.instance_id, r.key): (r.value, r.description) for r in stored} == {k: (v, "") for k, v in store.items()}
