@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.model import RatePolicy
+from recordflow.session import work_dir
 
 _US = 1_000_000
 _HALF_S = 500_000
@@ -258,20 +259,19 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
         "request_id", "client", F.unix_micros(F.col("ts")).alias("__t"),
         F.col("limit").cast("bigint").alias("limit"), _window_us(mode, wcol).alias("__w"),
         *carry)
-    # After the range shuffle every partition's content and order are fixed
-    # (the bounds are computed once; the sort orders all but identical copies),
-    # so a lost cached block is rebuilt identically from lineage.  The input is
-    # cached only while the range bounds are sampled and the partitions built.
-    prepared = prepared.persist(StorageLevel.MEMORY_AND_DISK)
+    # The passes read the partitions from the shared folder, so a lost executor takes
+    # none with it.  The input is cached only while the range bounds are sampled and
+    # the partitions written.
+    work_dir(spark)
+    prepared = prepared.persist(StorageLevel.DISK_ONLY)
     ordered = (prepared.repartitionByRange(n, "client", "__t", "request_id")
-               .sortWithinPartitions("client", "__t", "request_id")
-               .persist(StorageLevel.MEMORY_AND_DISK))
+               .sortWithinPartitions("client", "__t", "request_id").checkpoint())
+    prepared.unpersist()
     framed = ordered.withColumn("__part", F.spark_partition_id())
     # First and last client per partition, by a JVM aggregate (one row per partition).
     bounds = sorted(framed.groupBy("__part").agg(F.min("client").alias("lo"),
                                                  F.max("client").alias("hi")).collect(),
                     key=lambda r: r["__part"])
-    prepared.unpersist()
     feeders = [a["__part"] for a, b in zip(bounds, bounds[1:]) if a["hi"] == b["lo"]]
     tiers = tuple(policy.block_seconds)
     ttl_us = policy.violation_ttl_s * _US

@@ -12,9 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recordflow.functions.ipaddr import normalize_ip
-from recordflow.model import RatePolicy
+from recordflow.model import RESOURCES, RatePolicy
 from recordflow.operators import rate_limit, request_log
-from recordflow.sources.tables import scan_table
+from recordflow.session import fresh_path
+from recordflow.sources.tables import save_table, scan_table
 
 #: Trust list with plain addresses and IPv4 and IPv6 networks.
 NETWORK_TRUST_LIST = ("127.0.0.1", "::1", "203.0.113.0/24", "2001:db8::/33")
@@ -61,10 +62,14 @@ def tag_trusted_networks(spark: SparkSession, root: str) -> DataFrame:
     return request_log.tag_trusted(peer, "peer", NETWORK_TRUST_LIST)
 
 
-def enrich_request_log(spark: SparkSession, root: str) -> DataFrame:
-    """Admission inputs per request: client, normalised path, cost, limit, metered."""
-    return request_log.enrich_requests(_requests(spark, root), _POLICY).select(
+def enrich_request_log(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Admission inputs per request: client, normalised path, cost, limit, metered.
+
+    Written as a table to ``path``, by default a new one in the work folder.
+    """
+    enriched = request_log.enrich_requests(_requests(spark, root), _POLICY).select(
         "request_id", "ts", "client", "path_norm", "cost", "limit", "metered")
+    return save_table(enriched, path or fresh_path(spark, "enriched-requests"))
 
 
 def attach_policy(spark: SparkSession, root: str) -> DataFrame:
@@ -212,3 +217,56 @@ def approx_heavy_clients(spark: SparkSession, root: str, threshold: float = 0.01
     cut = 0.75 * threshold
     return (per_client.select("client", (F.col("n") / total).alias("share_est"))
             .where(F.col("share_est") >= cut))
+
+
+def rate_policy_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """Requests, violations and clients that each policy of the history would limit.
+
+    Every metered request is judged once per distinct (maximum, window) pair, from
+    empty state; a client under one policy is a client of its own to the limiter.
+    """
+    pair = ["max_requests", "window_ms"]
+    policies = (request_log.policy_intervals(scan_table(spark, root, "policy_changes"), _POLICY)
+                .where(F.col("valid_from").isNotNull()).select(*pair).distinct())
+    listed = policies.agg(F.collect_list(F.struct(*pair))).scalar()
+    rows = metered_requests(spark, root).select("request_id", "ts", "client", "cost", F.explode(listed).alias("p"))
+    rows = rows.select("request_id", "ts", F.concat_ws(" ", "p.max_requests", "p.window_ms", "client").alias("client"),
+                       request_log.limit_for(F.col("p.max_requests"), F.col("cost")).alias("limit"), "p.window_ms")
+    judged = rate_limit.rate_limit_decisions(rows, _POLICY, F.col("window_ms"))
+    per_client = judged.groupBy("client").agg(F.count(F.lit(1)).alias("n"), F.count_if("limited").alias("limited"),
+                                              F.count_if(F.col("tier") > 0).alias("violations"))
+    part = F.split("client", " ", 3)
+    totals = (per_client.groupBy(part[0].cast("bigint").alias("max_requests"), part[1].cast("bigint").alias("window_ms"))
+              .agg(F.sum("n").alias("requests"), F.sum("limited").alias("limited"),
+                   F.sum("violations").alias("violations"), F.count_if(F.col("limited") > 0).alias("clients")))
+    return policies.join(totals, pair, "left").na.fill(0)
+
+
+#: Request paths of one stored record, or of its children.
+_RECORD_PATH = r"^/api/(users|posts|comments|albums|photos|todos)/([0-9]+)(?:/([a-z]+))?\z"
+
+
+def record_read_report(spark: SparkSession, root: str) -> DataFrame:
+    """Reads of every requested record and its children that the limiter let through.
+
+    Requests are combined per record and client before anything is joined.  ``found``
+    tells whether the record is stored.
+    """
+    log = request_log.enrich_requests(_requests(spark, root), _POLICY).where(F.col("method") == "GET")
+    table, number, child = (F.regexp_extract("path_norm", _RECORD_PATH, i) for i in (1, 2, 3))
+    asked = log.select("request_id", "client", table.alias("table_name"),
+                       F.when(number != "", number).try_cast("bigint").alias("id"), child.alias("child"))
+    edges = [f"{r.parent}/{r.child}" for r in RESOURCES.relations]
+    asked = asked.where(F.col("id").isNotNull()
+                        & ((F.col("child") == "") | F.concat_ws("/", "table_name", "child").isin(edges)))
+    limited = _decisions(spark, root).where(F.col("limited")).select("request_id")
+    per_client = (asked.join(limited, "request_id", "left_anti").groupBy("table_name", "id", "client")
+                  .agg(F.count_if(F.col("child") == "").alias("reads"), F.count_if(F.col("child") != "").alias("child_reads")))
+    reads = per_client.groupBy("table_name", "id").agg(
+        F.sum("reads").alias("reads"), F.sum("child_reads").alias("child_reads"), F.count("client").alias("clients"))
+    stored = None
+    for name in RESOURCES.tables:
+        keys = scan_table(spark, root, name).select(F.lit(name).alias("table_name"), "id", F.lit(True).alias("found"))
+        stored = keys if stored is None else stored.unionByName(keys)
+    return (reads.join(stored.distinct(), ["table_name", "id"], "left")
+            .select("table_name", "id", F.coalesce("found", F.lit(False)).alias("found"), "reads", "child_reads", "clients"))

@@ -232,3 +232,34 @@ def test_policy_bucketed_join_matches_broadcast(spark, sf001, monkeypatch):
     monkeypatch.setattr(request_log, "BROADCAST_POLICY_ROWS", 0)
     got = {r.request_id: tuple(r)[2:] for r in T.attach_policy(spark, sf001).collect()}
     assert got == expected
+
+
+def test_policy_comparison(spark, sf001, logs):
+    history = pq.read_table(os.path.join(sf001, "policy_changes.parquet")).to_pylist()
+    expected = set()
+    for most, window in {brute.policy_at(history, c["effective_at"])[1:] for c in history}:
+        rows = [r | {"limit": max(1, most // r["cost"]), "window_ms": window} for r in _metered(logs(sf001))]
+        judged = brute.decisions_memory(rows)
+        limited = {r["request_id"]: r["client"] for r in rows if judged[r["request_id"]][5]}
+        violations = sum(judged[i][6] > 0 for i in limited)
+        expected.add((most, window, len(rows), len(limited), violations, len(set(limited.values()))))
+    assert {tuple(r) for r in T.rate_policy_comparison(spark, sf001).collect()} == expected
+
+
+def test_record_reads(spark, sf001, logs):
+    stored = {n: set(pq.read_table(os.path.join(sf001, f"{n}.parquet"), columns=["id"])["id"].to_pylist())
+              for n in ("users", "posts", "comments", "albums", "photos", "todos")}
+    children = {"users": ("posts", "albums", "todos"), "posts": ("comments",), "albums": ("photos",)}
+    limited = {i for i, v in brute.decisions_memory(_metered(logs(sf001))).items() if v[5]}
+    reads = {}
+    for r in logs(sf001):
+        parts = brute.path_norm(r["path"]).split("/")
+        if (r["method"] != "GET" or r["request_id"] in limited or len(parts) not in (4, 5) or parts[:2] != ["", "api"]
+                or parts[2] not in stored or not (parts[3].isascii() and parts[3].isdigit())
+                or (len(parts) == 5 and parts[4] not in children.get(parts[2], ()))):
+            continue
+        entry = reads.setdefault((parts[2], int(parts[3])), [0, 0, set()])
+        entry[len(parts) - 4] += 1
+        entry[2].add(r["client"])
+    expected = {(t, i, i in stored[t], own, below, len(clients)) for (t, i), (own, below, clients) in reads.items()}
+    assert {tuple(r) for r in T.record_read_report(spark, sf001).collect()} == expected
