@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recordflow.llm.session import prepare
+
 MAX_RATIO = 0.05
 MIN_PAGES = 5
 
@@ -53,9 +55,11 @@ def drop_boilerplate_lines(docs: DataFrame, site: Column | None = None, text_col
     stay.  Rows without a site form one site.  A null text stays null, and a text of
     boilerplate alone becomes empty.  ``site`` defaults to the column ``source``.
     """
+    prepare(docs.sparkSession)
     site = F.col("source") if site is None else site
     site = F.coalesce(F.concat(F.lit("="), site.cast("string")), F.lit(""))
     common = boilerplate_lines(docs.select(site.alias("site"), F.col(text_col).alias("text")), max_ratio, min_pages)
+    common = common.checkpoint()  # an aggregate beside the join would keep Spark from splitting a large site
     rows = docs.select(F.struct("*").alias("row"), site.alias("site")).join(common, "site", "left")
     text = F.col(f"row.`{text_col}`")
     kept = F.array_join(F.filter(_lines(text), lambda line: ~F.array_contains("common", _line_key(line))), "\n")
