@@ -5,7 +5,7 @@ current tables: creates, then full replacements, then patches, then deletes
 with cascades, each verb as a batch in ``seq`` order (so a request may target
 a row created earlier in the same micro-batch, and deletes win over updates
 of the same micro-batch).  The result is committed as one new store version
-tagged with the micro-batch id, together with the request statuses.
+tagged with the query and micro-batch id, together with the request statuses.
 ``foreachBatch`` may re-deliver a batch after a failure; a batch whose tag is
 already the current version is skipped, so no request is applied twice.
 """
@@ -61,7 +61,9 @@ def change_stream_apply(stream: DataFrame, store: str, checkpoint: str, model: M
                         available_now: bool = True) -> StreamingQuery:
     """Keep the store current with the arriving write log."""
     def each(batch: DataFrame, batch_id: int) -> None:
-        apply_change_batch(batch, store, f"batch-{batch_id}", model)
+        # The id is kept in the checkpoint: a restart keeps it, another query has its own.
+        query = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        apply_change_batch(batch, store, f"{query}-batch-{batch_id}", model)
 
     writer = (stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
               .queryName("change_stream_apply"))

@@ -33,3 +33,16 @@ def test_batch_applies_once_and_in_verb_order(spark, scratch):
     assert posts == {2: (None, "t"), 3: (2, "new")}
     assert tables["users"].count() == 1 and tables["todos"].count() == 0
     assert tables["comments"].count() == 0
+
+
+def test_a_new_query_does_not_skip_its_first_batch(spark, scratch):
+    store, source = os.path.join(scratch, "store"), os.path.join(scratch, "source")
+    write_version(spark, store, _clean_tables(spark), RESOURCES.load_order())
+    now = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(1, now, "posts", "DELETE", 99, None)], CHANGES_SCHEMA).write.parquet(source)
+    for name in ("first", "second"):
+        stream = spark.readStream.schema(CHANGES_SCHEMA).parquet(source)
+        change_stream.change_stream_apply(stream, store, os.path.join(scratch, name)).awaitTermination()
+    statuses = change_stream.read_statuses(spark, store).collect()
+    assert len(statuses) == 2
+    assert len({r.batch for r in statuses}) == 2 and not any(r.batch.startswith("None") for r in statuses)
