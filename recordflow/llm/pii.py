@@ -144,18 +144,20 @@ def find_disguised(text: str) -> list[Span]:
 
 
 def find_identifiers(text: str | None) -> tuple[list[Span], list[Span]]:
-    """Plain spans, and the disguised ones that no plain span of the kind overlaps."""
+    """Plain spans, and the disguised ones that don't lie within another span of their kind."""
     base = find_plain(text or "")
-    extra, taken = [], {kind: [span for span in base if span[0] == kind] for kind in KINDS}
-    for span in sorted(set(find_disguised(text or "")) - set(base), key=_order):
-        if all(span[2] <= own[1] or own[2] <= span[1] for own in taken[span[0]]):
-            extra.append(span)
-            taken[span[0]].append(span)
+    extra, plain, reach = [], set(base), dict.fromkeys(KINDS, 0)
+    for span in sorted(plain.union(find_disguised(text or "")), key=_order):
+        if span[2] > reach[span[0]]:
+            reach[span[0]] = span[2]
+            if span not in plain:
+                extra.append(span)
     return base, extra
 
 
 def _order(span: Span) -> tuple[int, int, int]:
-    return KINDS.index(span[0]), span[1], span[2]
+    """By kind and start, the longest first: a span within another comes after it."""
+    return KINDS.index(span[0]), span[1], -span[2]
 
 
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -53,6 +53,19 @@ def test_disguises_map_back_to_the_source():
         assert [(k, text[a:b]) for k, a, b in extra] == [(kind, source)], text
 
 
+def test_a_plain_fragment_does_not_hide_the_whole():
+    cases = {
+        "cаrl@example.org": ("email", "rl@example.org"),
+        "john@mail.example dot com": ("email", "john@mail.example"),
+        "jаne@mail.exаmple dot com": ("email", "ne@mail.ex"),
+        "+1 415 555 01 two three": ("phone", "+1 415 555 01"),
+    }
+    for text, (kind, fragment) in cases.items():
+        base, extra = pii.find_identifiers(text)
+        assert [(k, text[a:b]) for k, a, b in base] == [(kind, fragment)], text
+        assert extra == [(kind, 0, len(text))], text
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("We met at noon. The dot at the end is one of two or three.", "one two three", "look at the map.It shows",
                  "at one at two at three", None, "", "Привет, как дела? 12.5 at 3.45"):
