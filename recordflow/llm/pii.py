@@ -42,7 +42,7 @@ _NAME = r"[A-Za-z0-9_%+-]{1,64}"
 #: An address with its at sign or a dot spelled out: local part, at, and a dotted domain.
 #: Names have up to 64 characters, as mail allows, and up to eight parts; that keeps the search linear.
 SPELLED_EMAIL = re.compile(
-    rf"(?<![A-Za-z0-9_%+-]){_NAME}(?:(?:{_DOT}|\.){_NAME}){{0,7}}(?:{_AT}|@)"
+    rf"(?<![A-Za-z0-9_%+-]){_NAME}(?:(?:{_DOT}|\.){_NAME}){{0,7}}(?:(?P<word>[ ]at[ ])|{_AT}|@)"
     rf"[A-Za-z0-9-]{{1,63}}(?:(?:{_DOT}|\.)[A-Za-z0-9-]{{1,63}}){{1,7}}", re.I)
 #: Four or more digits in a row of which some are words; dots and a plus may be spelled out too.
 SPELLED_NUMBER = re.compile(
@@ -121,6 +121,23 @@ def _detect(passage: str, spans: list[tuple[int, int]]) -> Iterator[Span]:
         yield kind, spans[a][0], spans[b - 1][1]
 
 
+def _is_spelled(address: str) -> bool:
+    return any(sign.search(address) for sign in (SPELLED_DOT, BRACKET_AT, AT_DOMAIN))
+
+
+def _spelled_emails(text: str) -> Iterator[tuple[int, int]]:
+    """Leftmost matches; an "at" with a whole address after it is an ordinary word, not an at sign."""
+    match = SPELLED_EMAIL.search(text)
+    while match:
+        after = SPELLED_EMAIL.match(text, match.end("word")) if match["word"] else None
+        if after and ("@" in after[0] or _is_spelled(after[0])):
+            match = after
+            continue
+        if _is_spelled(match[0]):
+            yield match.span()
+        match = SPELLED_EMAIL.search(text, match.end())
+
+
 def find_disguised(text: str) -> list[Span]:
     """Identifiers that show only once disguises are undone."""
     found = []
@@ -130,9 +147,8 @@ def find_disguised(text: str) -> list[Span]:
         found += find_plain(plain)
     folded = plain.lower()
     if "dot" in folded or BRACKET_AT.search(plain) or AT_DOMAIN.search(plain):
-        for match in SPELLED_EMAIL.finditer(plain):
-            if any(sign.search(match[0]) for sign in (SPELLED_DOT, BRACKET_AT, AT_DOMAIN)):
-                found += [span for span in _detect(*rewrite(plain, *match.span())) if span[0] == "email"]
+        for place in _spelled_emails(plain):
+            found += [span for span in _detect(*rewrite(plain, *place)) if span[0] == "email"]
     if NUMBER_HINT.search(folded):
         for match in SPELLED_NUMBER.finditer(plain):
             if PIECE.search(match[0]):

@@ -66,6 +66,19 @@ def test_a_plain_fragment_does_not_hide_the_whole():
         assert extra == [(kind, 0, len(text))], text
 
 
+def test_an_ordinary_at_before_an_address_is_no_at_sign():
+    cases = {
+        "mail me at jane.doe [at] example [dot] com": "jane.doe [at] example [dot] com",
+        "reach me at john dot smith at example dot com": "john dot smith at example dot com",
+        "mail me at jane.doe+news [at] example.com, or at home": "jane.doe+news [at] example.com",
+        "ask for me at desk.two at ann.lee at example dot org": "ann.lee at example dot org",
+    }
+    for text, source in cases.items():
+        base, extra = pii.find_identifiers(text)
+        assert (base, [(k, text[a:b]) for k, a, b in extra]) == ([], [("email", source)]), text
+    assert pii.find_identifiers("mail me at jane dot doe@example.com")[1] == [("email", 11, 35)]
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("We met at noon. The dot at the end is one of two or three.", "one two three", "look at the map.It shows",
                  "at one at two at three", None, "", "Привет, как дела? 12.5 at 3.45"):
