@@ -47,9 +47,16 @@ SPELLED_EMAIL = re.compile(
 #: Four or more digits in a row of which some are words; dots and a plus may be spelled out too.
 SPELLED_NUMBER = re.compile(
     rf"(?<![A-Za-z0-9])(?:\+[ ]?|plus[ ])?(?:{_DIGIT}|[0-9]+)(?:(?:{_DOT}|[ .()-]{{1,2}})(?:{_DIGIT}|[0-9]+)(?![A-Za-z])){{3,}}", re.I)
+#: Common file endings that are no top-level domains; those that are both (py, md, sh, zip) count as domains.
+FILE_ENDINGS = ("avi|bak|bmp|cfg|conf|cpp|css|csv|dat|dll|docx?|epub|exe|flac|gif|gz|hpp|html?|ini|ipynb|jpe?g|js|json|jsonl|jsx|"
+                "log|odt|parquet|pdf|php|png|pptx?|rb|rst|rtf|sql|svg|tex|tiff?|tmp|toml|tsv?|tsx|txt|wav|webp|xhtml|xlsx?|xml|ya?ml")
 #: What a spelled address or number can't do without; cheap to look for in every text.
 BRACKET_AT = re.compile(r"[\[({<][ ]?at[ ]?[\])}>]", re.I)
-AT_DOMAIN = re.compile(r" at [A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)*\.(?:com|org|net|edu|gov|io|de|fr|es|uk)\b")
+#: Any domain that ends in letters may follow a bare "at", unless it looks like a file ("at config.yaml") or like
+#: two sentences without a space between them ("at home.She").
+AT_DOMAIN = re.compile(
+    rf" at (?![A-Za-z0-9.-]*\.(?:{FILE_ENDINGS})\b(?!\.?[A-Za-z0-9-]))"
+    r"(?:[A-Za-z0-9-]+\.)*(?!(?-i:[a-z0-9-]+\.[A-Z][a-z]+\b))[A-Za-z0-9-]+\.[A-Za-z]{2,}\b", re.I)
 SPELLED_DOT = re.compile(_DOT, re.I)
 NUMBER_HINT = re.compile(rf"[ -]{_DIGIT}[ .()-]{{1,2}}(?:{_DIGIT}|[0-9])")
 DOTTED_NUMBERS = re.compile(r"\.[0-9]+\.[0-9]")
@@ -146,7 +153,7 @@ def find_disguised(text: str) -> list[Span]:
         plain = text.translate(str.maketrans(LOOK_ALIKES))
         found += find_plain(plain)
     folded = plain.lower()
-    if "dot" in folded or BRACKET_AT.search(plain) or AT_DOMAIN.search(plain):
+    if "dot" in folded or BRACKET_AT.search(plain) or " at " in folded and AT_DOMAIN.search(plain):
         for place in _spelled_emails(plain):
             found += [span for span in _detect(*rewrite(plain, *place)) if span[0] == "email"]
     if NUMBER_HINT.search(folded):

@@ -79,15 +79,23 @@ def test_an_ordinary_at_before_an_address_is_no_at_sign():
     assert pii.find_identifiers("mail me at jane dot doe@example.com")[1] == [("email", 11, 35)]
 
 
+def test_a_bare_at_goes_with_any_top_level_domain():
+    for address in ("anna at example.ch", "anna at example.it", "anna at mail.example.ca", "anna at example.info", "anna AT example.com",
+                    "ANNA AT EXAMPLE.COM", "Anna At Example.Org", "anna at example.museum", "anna at example.com.au"):
+        text = f"Write to {address}, please."
+        assert [(k, text[a:b]) for k, a, b in pii.find_identifiers(text)[1]] == [("email", address)], text
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("We met at noon. The dot at the end is one of two or three.", "one two three", "look at the map.It shows",
+                 "She is at home.He left", "look at config.yaml", "look at prod.config.JSON.", "prices at e.g. noon",
                  "at one at two at three", None, "", "Привет, как дела? 12.5 at 3.45"):
         assert pii.find_identifiers(text) == ([], [])
 
 
 def test_long_odd_texts_take_linear_time():
     began = time.time()
-    for part in ("a", "1", "@", "a@", "1.", "+1 ", "one ", " at ", "dot ", "(", "a.", "а", "a@b", "one dot "):
+    for part in ("a", "1", "@", "a@", "1.", "+1 ", "one ", " at ", " at a.b", "x at a.", "dot ", "(", "a.", "а", "a@b", "one dot "):
         pii.find_identifiers(part * 100_000)
     assert time.time() - began < 60
 
