@@ -1,10 +1,11 @@
 """Substring dedup: word passages that repeat within or across documents.
 
-Seed and extend.  Winnowing picks anchors: of the ``ANCHOR_WORDS``-word runs inside any
-``min_words`` words, the one with the smallest hash, so equal passages pick equal
-anchors.  Documents are joined on the anchors they share.  Each shared anchor is extended
-to the left and right, one window of ``min_words`` words at a time, as long as the window
-is one that starts earlier in the corpus.  Overlapping windows merge into maximal repeats.
+Winnowing picks anchors: of the ``ANCHOR_WORDS``-word runs inside any ``min_words`` words,
+the one with the smallest hash, so equal passages pick equal anchors.  Only windows of
+``min_words`` words whose anchor occurs at several places can repeat.  Each of them is
+looked up on its own among those of the whole corpus, to see whether it starts earlier
+elsewhere; within a block of documents, all windows are compared directly.  Overlapping
+repeated windows merge into maximal repeats, as long as extending matches would make them.
 Passages are compared by 64-bit hashes.
 """
 
