@@ -137,7 +137,10 @@ def grade_labels(labels: DataFrame) -> DataFrame:
 
 
 def train(docs: DataFrame, ratings: DataFrame, train_rows: int = TRAIN_ROWS) -> OrdinalModel:
-    """Fit on at most ``train_rows`` of the rated documents, chosen by a hash of their id."""
+    """Fit on at most ``train_rows`` of the rated documents, chosen by a hash of their id.
+
+    Of several texts with one id, the first in code-point order counts.
+    """
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [np.zeros(0, np.int64)] * batch.num_rows
@@ -148,8 +151,8 @@ def train(docs: DataFrame, ratings: DataFrame, train_rows: int = TRAIN_ROWS) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["grade", "features"])
 
     chosen = ratings.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
-    rated = docs.select("doc_id", "text").join(chosen, "doc_id").select("grade", "text")
-    sample = rated.mapInArrow(features, "grade int, features array<int>").toArrow()
+    rated = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+    sample = rated.select("grade", "text").mapInArrow(features, "grade int, features array<int>").toArrow()
     return fit_ordinal([row.values.to_numpy() for row in sample.column("features")], sample.column("grade").to_numpy())
 
 

@@ -48,6 +48,14 @@ def test_expected_grade_rises_with_the_grade():
     assert means[0] < 0.3 and 0.7 < means[1] < 1.3 and means[2] > 1.7
 
 
+def test_a_repeated_id_trains_once(spark, monkeypatch):
+    fitted = []
+    monkeypatch.setattr(quality, "fit_ordinal", lambda features, grades: fitted.append((len(features), sorted(grades))))
+    docs = spark.createDataFrame([(1, f"text {i}") for i in range(50)] + [(2, None), (2, "b"), (3, None)], "doc_id bigint, text string")
+    quality.train(docs, spark.createDataFrame([(1, 0), (2, 2), (3, 1)], "doc_id bigint, grade int"))
+    assert fitted == [(3, [0, 1, 2])]
+
+
 def test_no_ratings_keep_everything(spark):
     docs = spark.createDataFrame([(1, "a b")], "doc_id bigint, text string")
     none = spark.createDataFrame([], "doc_id bigint, quality int, toxic int")
