@@ -25,6 +25,7 @@ SHARE = 1.5
 MAX_COPIES = 2
 BLOCK_ROWS = 8192
 FAN_IN = 64
+KEYS = ("id", "source", "size", "digest")
 _WHOLE = 1e-9
 
 
@@ -84,10 +85,10 @@ def round_in_pairs(sizes: np.ndarray, shares: np.ndarray, random: np.random.Gene
 
 def _round_blocks(units: DataFrame, seed: int, step: int, last: bool) -> DataFrame:
     def settle(block: pd.DataFrame) -> pd.DataFrame:
-        block = block.sort_values(["mass", "id", "size"], ascending=[False, True, True], kind="stable")
+        block = block.sort_values(["size", "id", "digest"], ascending=[False, True, True], kind="stable")
         name = block["source"].iloc[0]
         random = np.random.default_rng([seed, step, int(block["block"].iloc[0]), crc32(repr(name).encode())])
-        shares = round_in_pairs(block["mass"].to_numpy(), block["share"].to_numpy(), random)
+        shares = round_in_pairs(block["size"].to_numpy(float), block["share"].to_numpy(), random)
         if last:
             shares = np.where((shares > 0) & (shares < 1), random.random(len(shares)) < shares, shares)
         return block.assign(share=shares)
@@ -96,14 +97,18 @@ def _round_blocks(units: DataFrame, seed: int, step: int, last: bool) -> DataFra
 
 
 def copies_to_take(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
-    """``(id, source, size, source_size, target, copies)`` for each distinct ``(id, source, size)``."""
-    units = docs.groupBy("id", "source", "size").agg((F.count("*") * F.col("size")).cast("double").alias("mass"))
+    """For each distinct ``(id, source, size, digest)``, how often its ``rows`` are taken.
+
+    All of them are taken ``certain`` times, and ``more`` of them once more.
+    """
+    units = docs.groupBy(*KEYS).agg(F.count("*").alias("rows"))
     blocks = max(1, -(-docs.count() // BLOCK_ROWS))
     mean = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
+    extra = (mean - F.floor(mean)) * F.col("rows")
     to = targets.withColumnRenamed("source", "of")
     units = units.join(to, F.col("source").eqNullSafe(F.col("of"))).drop("of").select(
-        "*", F.floor(mean).alias("certain"), (mean - F.floor(mean)).alias("share"),
-        F.pmod(F.xxhash64("id", "size"), F.lit(blocks)).alias("block"))
+        "*", F.floor(mean).alias("certain"), F.floor(extra).alias("whole"), (extra - F.floor(extra)).alias("share"),
+        F.pmod(F.xxhash64("id", "size", "digest"), F.lit(blocks)).alias("block"))
     done, step = None, 0
     while True:
         units = _round_blocks(units, seed, step, blocks == 1).checkpoint()
@@ -113,8 +118,8 @@ def copies_to_take(docs: DataFrame, targets: DataFrame, seed: int = 0) -> DataFr
             break
         blocks, step = -(-blocks // FAN_IN), step + 1
         units = units.where("share NOT IN (0, 1)").withColumn("block", F.floor(F.col("block") / FAN_IN))
-    return done.select("id", "source", "size", "source_size", "target",
-                       (F.col("certain") + F.col("share")).cast("bigint").alias("copies"))
+    return done.select(*KEYS, "source_size", "target", "rows", "certain",
+                       (F.col("whole") + F.col("share")).cast("bigint").alias("more"))
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "source", text_col: str = "text",
@@ -123,17 +128,25 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", source_col: str = "sour
 
     ``copies`` (0 to 2) is how often the mix takes the document, ``target`` how many
     words it should take from the source.  Null texts have size 0, and null is a source
-    of its own.  Rows alike in id, source and size are taken together.  The same input
-    and seed give the same copies, however the rows are partitioned.
+    of its own.  Of rows alike in id, source and text, any may be the ones taken once more.
+    Apart from that, the same input and seed give the same copies, however the rows are
+    partitioned.
     """
     prepare(docs.sparkSession)
-    keys = [F.col(id_col).alias("id"), F.col(source_col).alias("source"), word_count(F.col(text_col)).alias("size")]
+    text = F.col(text_col)
+    keys = [key.alias(name) for key, name in zip((F.col(id_col), F.col(source_col), word_count(text), F.xxhash64(text)), KEYS)]
     sizes = docs.select(*keys).checkpoint()
     chosen = copies_to_take(sizes, source_targets(sizes), seed)
-    rows = docs.select(F.struct("*").alias("row"), *(key.alias(f"own_{name}") for key, name in
-                                                     zip(keys, ("id", "source", "size"))))
-    same = [F.col(f"own_{name}").eqNullSafe(F.col(name)) for name in ("id", "source", "size")]
-    return rows.join(chosen, same).select("row", "size", "source_size", "target", "copies")
+    rows = docs.select(F.struct("*").alias("row"), *(key.alias(f"own_{name}") for key, name in zip(keys, KEYS)))
+    same = [F.col(f"own_{name}").eqNullSafe(F.col(name)) for name in KEYS]
+    some = "more > 0 AND more < rows"
+    mixed = rows.join(chosen.where(f"NOT ({some})"), same).drop(*(f"own_{name}" for name in KEYS)).withColumn("position", F.lit(0))
+    if not (divided := chosen.where(some)).isEmpty():
+        # Positions of alike rows are consecutive, so each remainder by their number occurs once.
+        alike = rows.join(divided, same).select("row", *chosen.columns, F.monotonically_increasing_id().alias("tie"))
+        mixed = mixed.unionByName(dense_positions(alike, [F.col(name) for name in (*KEYS, "tie")]).drop("tie"))
+    once_more = (F.pmod("position", "rows") < F.col("more")).cast("bigint")
+    return mixed.select("row", "size", "source_size", "target", (F.col("certain") + once_more).alias("copies"))
 
 
 def take_mix(docs: DataFrame, **columns) -> DataFrame:

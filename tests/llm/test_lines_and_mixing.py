@@ -62,6 +62,15 @@ def test_mix_meets_targets(spark, monkeypatch, block_rows):
     assert mixing.take_mix(df).count() == sum(r.copies for r in got)
 
 
+def test_rows_alike_are_divided_to_meet_the_target(spark):
+    rows = [(None, "a", "w " * 10)] * 300 + [(None, "b", "v " * 10)] * 101 + [(None, "b", f"{i} " * 10) for i in range(100)]
+    df = spark.createDataFrame(rows, "doc_id bigint, source string, text string")
+    got = mixing.mix_sources(df).groupBy("row.source").agg(
+        F.count("*").alias("rows"), F.sum(F.col("size") * F.col("copies")).alias("taken"), F.max("target").alias("target")).collect()
+    assert {r.source: r.rows for r in got} == {"a": 300, "b": 201}
+    assert all(abs(r.taken - r.target) < 10 for r in got), got
+
+
 def test_mix_of_nothing(spark):
     empty = spark.createDataFrame([], "doc_id bigint, source string, text string")
     assert mixing.mix_sources(empty).count() == mixing.take_mix(empty).count() == 0
