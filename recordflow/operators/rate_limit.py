@@ -76,8 +76,7 @@ def step_memory(st: list, t: int, limit: int, span: int, tiers: Sequence[int]) -
     """
     blocked_until = st[4]
     if blocked_until is not None and blocked_until > t:
-        return (st[0], max(0, limit - st[0]), blocked_until // _US,
-                -((t - blocked_until) // _US), True, 0)
+        return st[0], 0, blocked_until // _US, -((t - blocked_until) // _US), True, 0
     if st[1] is None or st[1] <= t:
         st[0] = 0
         st[1] = t + span

@@ -263,3 +263,18 @@ def test_record_reads(spark, sf001, logs):
         entry[2].add(r["client"])
     expected = {(t, i, i in stored[t], own, below, len(clients)) for (t, i), (own, below, clients) in reads.items()}
     assert {tuple(r) for r in T.record_read_report(spark, sf001).collect()} == expected
+
+
+def test_blocked_requests_have_nothing_remaining(spark):
+    """By hand: a dear request starts a block, and a cheaper one within it has a higher limit than the count."""
+    from recordflow.operators import rate_limit
+
+    at = dt.datetime(2026, 5, 4, tzinfo=dt.timezone.utc)
+    rows = spark.createDataFrame([(i, "a", at + dt.timedelta(seconds=s), limit) for i, s, limit in
+                                  [(1, 0, 2), (2, 1, 2), (3, 2, 2), (4, 3, 9), (5, 301, 9), (6, 302, 9)]],
+                                 "request_id long, client string, ts timestamp, limit long")
+    expected = [(1, 2, 1, 60, 0, False), (2, 2, 0, 60, 0, False), (3, 2, 0, 302, 300, True),
+                (3, 9, 0, 302, 299, True), (3, 9, 0, 302, 1, True), (1, 9, 8, 362, 0, False)]
+    got = rate_limit.rate_limit_decisions(rows).orderBy("request_id").collect()
+    start = int(at.timestamp())
+    assert [(r["count"], r.limit, r.remaining, r.reset - start, r.retry_after, r.limited) for r in got] == expected
