@@ -6,11 +6,13 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.llm import (decontaminate, language_model, lines, mixing, neighbours, pii, quality, repeats,
-                            simhash, warc)
+                            simhash, toxicity, vector_codes, warc)
 from recordflow.session import fresh_path
 
 
@@ -86,3 +88,20 @@ def benchmark_contamination(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
                         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
                         (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is toxic, by a model of the labelled ones."""
+    scored = toxicity.score_toxicity(_table(spark, root, "documents"), _table(spark, root, "labels"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def coded_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Each vector's short code with its error, the error of all vectors with its label, and a digest of the codebooks."""
+    coded, books = vector_codes.compress_vectors(_table(spark, root, "embeddings"))
+    coded = coded.select("row.vec_id", "row.label", "code", "error").checkpoint()
+    totals = coded.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error")).checkpoint()
+    code = F.array_join(F.transform("code", lambda entry: F.lower(F.lpad(F.hex(entry), 2, "0"))), "")
+    digest = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(totals, F.col("label").eqNullSafe(F.col("of"))).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(digest).alias("codebooks_sha256"))
