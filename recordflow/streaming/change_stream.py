@@ -1,11 +1,9 @@
 """Continuous application of write requests to a versioned store.
 
-Each micro-batch of the write log is validated and applied to the store's
-current tables: creates, then full replacements, then patches, then deletes
-with cascades, each verb as a batch in ``seq`` order (so a request may target
-a row created earlier in the same micro-batch, and deletes win over updates
-of the same micro-batch).  The result is committed as one new store version
-tagged with the query and micro-batch id, together with the request statuses.
+Each micro-batch of the write log is applied to the store's current tables as if one
+request at a time, in ``seq`` order.  Requests that arrive in order thus leave the same
+tables however they fall into micro-batches.  The result is committed as one new store
+version tagged with the query and micro-batch id, together with the request statuses.
 ``foreachBatch`` may re-deliver a batch after a failure; a batch whose tag is
 already the current version is skipped, so no request is applied twice.
 """
@@ -17,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from recordflow.model import RESOURCES, Model
-from recordflow.operators import changes
+from recordflow.operators.replay import replay_requests
 from recordflow.operators.validate import validate_bodies
 from recordflow.sources.store import (committed_versions, current_version, read_store, version_tag,
                                       write_version)
@@ -32,29 +30,10 @@ def apply_change_batch(batch: DataFrame, store: str, tag: str, model: Model = RE
     if folder is not None and version_tag(spark, folder) == tag:
         return
     tables = read_store(spark, store, model.tables)
-    log = batch.checkpoint(eager=True)
-    checked = validate_bodies(log.where(F.col("verb").isin("POST", "PUT", "PATCH")), model)
-    typed = [c for c in checked.columns if c.startswith("__p_") or c.startswith("__v_")]
-    checked = checked.select("seq", "resource", "verb", "target_id", "reason", *typed) \
-        .checkpoint(eager=True)
-
-    def accepted(verb: str) -> DataFrame:
-        return checked.where((F.col("verb") == verb) & F.col("reason").isNull()).drop("verb", "reason")
-
-    tables, created = changes.insert_rows(model, tables, accepted("POST"))
-    tables = {n: df.checkpoint(eager=True) for n, df in tables.items()}
-    tables, replaced = changes.replace_rows(model, tables, accepted("PUT"))
-    tables = {n: df.checkpoint(eager=True) for n, df in tables.items()}
-    tables, patched = changes.patch_rows(model, tables, accepted("PATCH"))
-    tables = {n: df.checkpoint(eager=True) for n, df in tables.items()}
-    tables, deleted, _ = changes.cascade_delete(model, tables, log.where(F.col("verb") == "DELETE"))
-    rejected = checked.where(F.col("reason").isNotNull()).select(
-        "seq", "resource", "target_id", F.col("reason").alias("status"))
-    statuses = (created.select("seq", "resource", F.col("id").alias("target_id"), "status")
-                .unionByName(replaced).unionByName(patched).unionByName(deleted)
-                .unionByName(rejected).withColumn("batch", F.lit(tag)))
-    write_version(spark, store, tables, model.load_order(), tag=tag,
-                  extra={STATUS_TABLE: statuses})
+    # One request per seq, however often it was delivered.
+    done = replay_requests(model, tables, validate_bodies(batch.dropDuplicates(["seq"]), model))
+    statuses = done.statuses.select("seq", "resource", F.col("id").alias("target_id"), "status", F.lit(tag).alias("batch"))
+    write_version(spark, store, done.tables(), model.load_order(), tag=tag, extra={STATUS_TABLE: statuses})
 
 
 def change_stream_apply(stream: DataFrame, store: str, checkpoint: str, model: Model = RESOURCES,
