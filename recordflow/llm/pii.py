@@ -9,6 +9,7 @@ The same detectors then run over the rewritten passage, and what they find is ma
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -32,6 +33,10 @@ LOOK_ALIKES = dict(zip(
     "АВЕКМНОРСТХаеорсухіјѕԁΑΒΕΖΗΙΚΜΝΟΡΤΥΧο＠．＋－",
     "ABEKMHOPCTXaeopcyxijsdABEZHIKMNOPTYXo@.+-")) | {chr(0xFF10 + k): str(k) for k in range(10)} | {
     chr(0xFF21 + k): chr(65 + k) for k in range(26)} | {chr(0xFF41 + k): chr(97 + k) for k in range(26)}
+#: Mathematical letters and digits stand for the ordinary ones.
+LOOK_ALIKES |= {chr(k): plain for k in range(0x1D400, 0x1D800) if (plain := unicodedata.normalize("NFKC", chr(k))).isascii()}
+#: Characters without width, which can break up an identifier unseen.
+HIDDEN = re.compile("[\u00AD\u200B-\u200D\u2060\uFEFF]")
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
           "seven": "7", "eight": "8", "nine": "9"}
 
@@ -58,7 +63,16 @@ AT_DOMAIN = re.compile(
     rf" at (?![A-Za-z0-9.-]*\.(?:{FILE_ENDINGS})\b(?!\.?[A-Za-z0-9-]))"
     r"(?:[A-Za-z0-9-]+\.)*(?!(?-i:[a-z0-9-]+\.[A-Z][a-z]+\b))[A-Za-z0-9-]+\.[A-Za-z]{2,}\b", re.I)
 SPELLED_DOT = re.compile(_DOT, re.I)
-NUMBER_HINT = re.compile(rf"[ -]{_DIGIT}[ .()-]{{1,2}}(?:{_DIGIT}|[0-9])")
+#: Words that stand before "at" in ordinary sentences ("find us at example.com") and name nobody.
+ORDINARY_WORDS = frozenset(
+    "a all and are available back be begin begins contact directly find found free go help her here him homepage hosted house info is "
+    "it join live located look me meet meeting more now on online or out page pages published read register see shop sign site sold "
+    "started store that them there this today up us visit was website work works you".split())
+#: What comes right before a name if an address follows: "write to anna at example.com".
+ADDRESSING = re.compile(
+    r"(?:\b(?:e-?mail|mail|write|contact|reach|message|reply|send(?:[ ]\w+)?|address)(?:[ ](?:to|is|me|us|address))*[ ]?[: ]|[:<(][ ]?)$", re.I)
+NAME_SIGNS = re.compile(r"[A-Za-z][._+]?[0-9._+]|[0-9._+][A-Za-z]")
+NUMBER_HINT = re.compile(rf"[ -]{_DIGIT}[ .()-]{{1,2}}(?:{_DIGIT}|[0-9])|[0-9]{_DOT}[0-9]")
 DOTTED_NUMBERS = re.compile(r"\.[0-9]+\.[0-9]")
 LOOK_ALIKE = re.compile("[" + "".join(map(re.escape, LOOK_ALIKES)) + "]")
 PIECE = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<digit>\b{_DIGIT}\b)|(?P<plus>\bplus[ ])", re.I)
@@ -132,6 +146,19 @@ def _is_spelled(address: str) -> bool:
     return any(sign.search(address) for sign in (SPELLED_DOT, BRACKET_AT, AT_DOMAIN))
 
 
+def _names_someone(text: str, match: re.Match) -> bool:
+    """Whether what comes before a bare "at" is a mailbox, not the words of a sentence.
+
+    An ordinary word never is.  If the domain is written out as usual, as web sites are,
+    the name must look like a mailbox or follow words that announce an address.
+    """
+    name = text[match.start():match.start("word")]
+    if name.lower() in ORDINARY_WORDS:
+        return False
+    return bool(SPELLED_DOT.search(match[0]) or NAME_SIGNS.search(name)
+                or ADDRESSING.search(text[max(0, match.start() - 40):match.start()]))
+
+
 def _spelled_emails(text: str) -> Iterator[tuple[int, int]]:
     """Leftmost matches; an "at" with a whole address after it is an ordinary word, not an at sign."""
     match = SPELLED_EMAIL.search(text)
@@ -140,7 +167,7 @@ def _spelled_emails(text: str) -> Iterator[tuple[int, int]]:
         if after and ("@" in after[0] or _is_spelled(after[0])):
             match = after
             continue
-        if _is_spelled(match[0]):
+        if _is_spelled(match[0]) and (not match["word"] or _names_someone(text, match)):
             yield match.span()
         match = SPELLED_EMAIL.search(text, match.end())
 
@@ -148,6 +175,10 @@ def _spelled_emails(text: str) -> Iterator[tuple[int, int]]:
 def find_disguised(text: str) -> list[Span]:
     """Identifiers that show only once disguises are undone."""
     found = []
+    if not text.isascii() and HIDDEN.search(text):
+        kept = [k for k, character in enumerate(text) if not HIDDEN.match(character)]
+        seen = "".join(text[k] for k in kept)
+        return [(kind, kept[a], kept[b - 1] + 1) for kind, a, b in find_plain(seen) + find_disguised(seen)]
     plain = text
     if not text.isascii() and LOOK_ALIKE.search(text):
         plain = text.translate(str.maketrans(LOOK_ALIKES))

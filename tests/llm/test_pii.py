@@ -86,6 +86,28 @@ def test_a_bare_at_goes_with_any_top_level_domain():
         assert [(k, text[a:b]) for k, a, b in pii.find_identifiers(text)[1]] == [("email", address)], text
 
 
+def test_web_sites_in_sentences_are_no_addresses():
+    for text in ("Find out more at example.com", "The meeting is at example.org", "Contact us at example.com.", "Visit us at example dot com",
+                 "Tickets at example.net", "He works at example.com and she does too", "Sign up at example.com", "Email us at example.org",
+                 "Our office at example.org", "Version 3 at example.com", "The best prices at shop.example.com!"):
+        assert pii.find_identifiers(text) == ([], []), text
+
+
+def test_more_disguises():
+    cases = {
+        "host 192 dot 0 dot 2 dot 7 is down": ("ip", "192 dot 0 dot 2 dot 7"),
+        "host 192[.]0[.]2[.]7 is down": ("ip", "192[.]0[.]2[.]7"),
+        "to 𝐚𝐧𝐧@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐨𝐫𝐠 now": ("email", "𝐚𝐧𝐧@𝐞𝐱𝐚𝐦𝐩𝐥𝐞.𝐨𝐫𝐠"),
+        "to a\u200bnn\u200b@exam\u00adple.org\u200b now": ("email", "a\u200bnn\u200b@exam\u00adple.org"),
+        "E-mail: anna at example.com": ("email", "anna at example.com"),
+        "her address is anna at example.com": ("email", "anna at example.com"),
+        "anna.lee at example.com knows": ("email", "anna.lee at example.com"),
+        "anna7 at example.com knows": ("email", "anna7 at example.com"),
+    }
+    for text, (kind, source) in cases.items():
+        assert [(k, text[a:b]) for k, a, b in pii.find_identifiers(text)[1]] == [(kind, source)], text
+
+
 def test_ordinary_prose_is_left_alone():
     for text in ("We met at noon. The dot at the end is one of two or three.", "one two three", "look at the map.It shows",
                  "She is at home.He left", "look at config.yaml", "look at prod.config.JSON.", "prices at e.g. noon",
