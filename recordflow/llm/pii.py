@@ -34,7 +34,7 @@ LOOK_ALIKES = dict(zip(
     "ABEKMHOPCTXaeopcyxijsdABEZHIKMNOPTYXo@.+-")) | {chr(0xFF10 + k): str(k) for k in range(10)} | {
     chr(0xFF21 + k): chr(65 + k) for k in range(26)} | {chr(0xFF41 + k): chr(97 + k) for k in range(26)}
 #: Mathematical letters and digits stand for the ordinary ones.
-LOOK_ALIKES |= {chr(k): plain for k in range(0x1D400, 0x1D800) if (plain := unicodedata.normalize("NFKC", chr(k))).isascii()}
+MATHEMATICAL = {chr(k): plain for k in range(0x1D400, 0x1D800) if (plain := unicodedata.normalize("NFKC", chr(k))).isascii()}
 #: Characters without width, which can break up an identifier unseen.
 HIDDEN = re.compile("[\u00AD\u200B-\u200D\u2060\uFEFF]")
 DIGITS = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four": "4", "five": "5", "six": "6",
@@ -74,7 +74,8 @@ ADDRESSING = re.compile(
 NAME_SIGNS = re.compile(r"[A-Za-z][._+]?[0-9._+]|[0-9._+][A-Za-z]")
 NUMBER_HINT = re.compile(rf"[ -]{_DIGIT}[ .()-]{{1,2}}(?:{_DIGIT}|[0-9])|[0-9]{_DOT}[0-9]")
 DOTTED_NUMBERS = re.compile(r"\.[0-9]+\.[0-9]")
-LOOK_ALIKE = re.compile("[" + "".join(map(re.escape, LOOK_ALIKES)) + "]")
+LOOK_ALIKE = re.compile("[" + "".join(map(re.escape, LOOK_ALIKES)) + "\U0001D400-\U0001D7FF]")
+UNDISGUISED = str.maketrans(LOOK_ALIKES | MATHEMATICAL)
 PIECE = re.compile(rf"(?P<at>{_AT})|(?P<dot>{_DOT})|(?P<digit>\b{_DIGIT}\b)|(?P<plus>\bplus[ ])", re.I)
 DIGIT_GAP = re.compile(r"(?<=[0-9])[ ](?=[0-9])")
 
@@ -181,7 +182,7 @@ def find_disguised(text: str) -> list[Span]:
         return [(kind, kept[a], kept[b - 1] + 1) for kind, a, b in find_plain(seen) + find_disguised(seen)]
     plain = text
     if not text.isascii() and LOOK_ALIKE.search(text):
-        plain = text.translate(str.maketrans(LOOK_ALIKES))
+        plain = text.translate(UNDISGUISED)
         found += find_plain(plain)
     folded = plain.lower()
     if "dot" in folded or BRACKET_AT.search(plain) or " at " in folded and AT_DOMAIN.search(plain):
