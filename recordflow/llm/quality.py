@@ -26,6 +26,7 @@ from recordflow.llm.words import Words, mixed, word_slices
 GRADES = 3
 FEATURES = 1 << 18
 TRAIN_ROWS = 20_000
+TRAIN_PARTS = 32
 HEAD_BYTES = 4
 MIN_DOCS = 4
 MIN_DEVIATIONS = 4.0
@@ -151,8 +152,9 @@ def train(docs: DataFrame, ratings: DataFrame, train_rows: int = TRAIN_ROWS) ->
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(found, pa.list_(pa.int32()))], ["grade", "features"])
 
     chosen = ratings.orderBy(F.xxhash64("doc_id"), "doc_id").limit(train_rows)
-    rated = docs.select("doc_id", "text").join(chosen, "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
-    sample = rated.select("grade", "text").mapInArrow(features, "grade int, features array<int>").toArrow()
+    # At most train_rows small rows: the texts stay where they are, and only the chosen ones move on.
+    rated = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "grade").agg(F.min("text").alias("text"))
+    sample = rated.repartition(TRAIN_PARTS, "doc_id").select("grade", "text").mapInArrow(features, "grade int, features array<int>").toArrow()
     return fit_ordinal([row.values.to_numpy() for row in sample.column("features")], sample.column("grade").to_numpy())
 
 
