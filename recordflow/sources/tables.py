@@ -26,12 +26,3 @@ def scan_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if name not in SCHEMAS:
         raise KeyError(f"unknown table: {name!r}")
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
-
-
-def scan_any(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Read any Parquet table under ``root`` with the schema stored in its files."""
-    return spark.read.parquet(table_path(root, name))
-
-
-def scan_resources(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
-    return {n: scan_table(spark, root, n) for n in names}

@@ -59,3 +59,12 @@ def test_encode_preview_mask(spark):
     assert tuple(pre) == (1, "abc")
     masked = records.mask_sensitive(df, "key", "value", ["ADMIN_KEY"]).collect()[0]
     assert masked.value == "***"
+
+
+def test_coerce_flag(spark):
+    """Flags stored as numbers are true unless zero; null and text are false."""
+    from recordflow.functions.documents import coerce_flag
+
+    rows = spark.createDataFrame([(1, True, "true"), (0, False, "x"), (2, None, None), (None, None, "1")], "n int, b boolean, s string")
+    got = rows.select(*(coerce_flag(F.col(c), kind) for c, kind in rows.dtypes)).collect()
+    assert [tuple(r) for r in got] == [(True, True, False), (False, False, False), (True, False, False), (False, False, False)]
