@@ -24,6 +24,7 @@ Three rule sets share the framework:
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
@@ -32,8 +33,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recordflow.model import RatePolicy
+from recordflow.operators import window_links
 from recordflow.session import work_dir
 
+log = logging.getLogger(__name__)
+
 _US = 1_000_000
 _HALF_S = 500_000
 
@@ -48,6 +52,10 @@ _FOLD_SCHEMA = ("request_id long, client string, __t long, count long, limit lon
 _STATE_COLUMNS = ("count", "limit", "remaining", "reset", "retry_after", "tier")
 
 
+#: Passes that follow a client from one partition to the next before its windows are linked.
+PLAIN_PASSES = 3
+
+
 #: Limiter state: [count, window_end, violations, forget_at, blocked_until, window_start];
 #: times are epoch microseconds or None.
 def new_state() -> list:
@@ -77,6 +85,7 @@ def step_memory(st: list, t: int, limit: int, span: int, tiers: Sequence[int]) -
     blocked_until = st[4]
     if blocked_until is not None and blocked_until > t:
         return st[0], 0, blocked_until // _US, -((t - blocked_until) // _US), True, 0
+    st[4] = None  # a block that is over; equal situations have equal states
     if st[1] is None or st[1] <= t:
         st[0] = 0
         st[1] = t + span
@@ -243,13 +252,15 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
 
     Rows are range-partitioned on ``(client, ts, request_id)``, so a client
     holding a large share of the log spans many partitions and only the first
-    client of a partition can continue from the previous one.  Every partition
-    is folded in parallel, first from fresh states; then each continuing
-    partition is folded again from the end state of the partition before it,
-    until no start state changes.  These passes report only end states (one
-    row per partition, a bounded broadcast); a final pass produces the
-    decisions.  Histories resynchronise after each block, so the passes stop
-    quickly, and the result is exact whatever the number of passes.
+    client of a partition can continue from the previous one.  The partitions that
+    feed another are folded in parallel, first from fresh states.  A partition that one
+    client fills is folded again when its start state has changed, until none has.
+    These passes report only end states (one row per partition, a bounded broadcast);
+    a final pass produces the decisions.  A client that fills more than
+    ``PLAIN_PASSES`` partitions would need a pass for each, so the start states are
+    then found by linking its windows (see :mod:`window_links`) and the passes only
+    confirm them.  Shared-store rules, whose violations are forgotten, keep to plain
+    passes.  The result is exact whatever the number of passes.
     """
     spark = rows.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
@@ -268,10 +279,12 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
     prepared.unpersist()
     framed = ordered.withColumn("__part", F.spark_partition_id())
     # First and last client per partition, by a JVM aggregate (one row per partition).
-    bounds = sorted(framed.groupBy("__part").agg(F.min("client").alias("lo"),
-                                                 F.max("client").alias("hi")).collect(),
-                    key=lambda r: r["__part"])
-    feeders = [a["__part"] for a, b in zip(bounds, bounds[1:]) if a["hi"] == b["lo"]]
+    last = F.max(F.struct("client", "__t"))
+    bounds = sorted(framed.groupBy("__part").agg(
+        F.min("client").alias("lo"), last["client"].alias("hi"), last["__t"].alias("last_t"),
+        F.max("limit").alias("max_limit")).collect(), key=lambda r: r["__part"])
+    next_part = {a["__part"]: b["__part"] for a, b in zip(bounds, bounds[1:]) if a["hi"] == b["lo"]}
+    filled = {r["__part"] for r in bounds if r["lo"] == r["hi"]} & next_part.keys()
     tiers = tuple(policy.block_seconds)
     ttl_us = policy.violation_ttl_s * _US
     carry = tuple(carry)
@@ -282,20 +295,25 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
             return _fold(batches, mode, tiers, ttl_us, carry, known, decisions)
         return fold
 
-    # Passes over the partitions whose last client continues in the next
-    # partition, reporting only end states, until every start state is settled.
-    starts: dict[int, tuple] = {}
-    next_part = {a["__part"]: b["__part"] for a, b in zip(bounds, bounds[1:])}
-    while feeders:
-        ends = (framed.where(F.col("__part").isin(feeders))
+    def end_states(parts) -> dict[int, tuple]:
+        """The start state that each of ``parts`` gives to the partition after it."""
+        ends = (framed.where(F.col("__part").isin(list(parts)))
                 .mapInPandas(folder(dict(starts), False), schema)
                 .where(F.col("request_id").isNull())
                 .select("__t", "client", *_STATE_COLUMNS).collect())
-        following = {next_part[r["__t"]]: (r["client"], tuple(r[c] for c in _STATE_COLUMNS))
-                     for r in ends}
-        if following == starts:
-            break
-        starts = following
+        return {next_part[r["__t"]]: (r["client"], tuple(r[c] for c in _STATE_COLUMNS)) for r in ends}
+
+    starts: dict[int, tuple] = {}
+    stale, passes = set(next_part), 0
+    while stale:
+        if passes == PLAIN_PASSES and mode != "shared":
+            starts = window_links.start_states(framed, bounds, mode, tiers, _violation_cap(tiers))
+            stale = set(next_part)
+        found = end_states(stale)
+        stale = {p for p, state in found.items() if starts.get(p) != state} & filled
+        starts |= found
+        passes += 1
+        log.debug("limiter pass %d: %d partitions to fold again", passes, len(stale))
     out = framed.mapInPandas(folder(dict(starts), True), schema)
     decisions = out.where(F.col("request_id").isNotNull())
     return decisions.select(
