@@ -60,6 +60,10 @@ class Model:
             raise KeyError(f"unknown table: {name!r}")
         return self.tables[name]
 
+    def keys(self) -> dict[str, str]:
+        """The key column of every table."""
+        return {name: spec.key for name, spec in self.tables.items()}
+
     def children(self, parent: str) -> list[Relation]:
         return [r for r in self.relations if r.parent == parent]
 

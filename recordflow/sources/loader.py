@@ -69,7 +69,7 @@ def load_related(spark: SparkSession, model: Model, tables: dict[str, DataFrame]
     clean = all(r["violations"] == 0 for r in summary)
     if clean:
         write_version(spark, store, {n: tables[n].select(*model.spec(n).columns) for n in tables},
-                      model.load_order())
+                      model.load_order(), keys=model.keys())
     rows = [(r["table_name"], r["records"], r["violations"], clean) for r in summary]
     return spark.createDataFrame(rows, "table_name string, records bigint, violations bigint, "
                                        "loaded boolean")
@@ -97,6 +97,7 @@ def full_refresh(spark: SparkSession, model: Model, tables: dict[str, DataFrame]
                  store: str) -> DataFrame:
     """Replace every table of the store with the source, in one switch, or change nothing.
 
+    Only key ranges whose rows differ from the store's are written.
     Returns ``table_name, rows_before, rows_after, replaced``.
     """
     names = list(model.tables)
@@ -155,7 +156,7 @@ def load_with_quarantine(spark: SparkSession, model: Model, tables: dict[str, Da
             tagged[name] = save_table(rows, f"{folder}/{name}.parquet")
     refused = {n: df.where(F.col("reason").isNotNull()) for n, df in tagged.items()}
     write_version(spark, store, {n: df.where(F.col("reason").isNull()).drop("reason") for n, df in tagged.items()},
-                  model.load_order(), extra={f"{n}_quarantine": df for n, df in refused.items()})
+                  model.load_order(), extra={f"{n}_quarantine": df for n, df in refused.items()}, keys=model.keys())
     out = None
     for name, df in refused.items():
         part = df.select(F.lit(name).alias("table_name"), F.col(model.spec(name).key).alias("id"), "reason")

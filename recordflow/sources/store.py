@@ -7,7 +7,11 @@ that fails or is refused leaves the current version untouched.  Creating the
 marker fails if it exists, so two writers cannot commit the same version.
 
     <store>/v00000001/<table>.parquet
+    <store>/v00000001/key_ranges.parquet
     <store>/v00000001/_COMMITTED
+
+Tables with a key are kept in key ranges.  A version lists the folders of its ranges, and
+those that did not change stay in the folder of an earlier version.
 """
 
 from __future__ import annotations
@@ -17,7 +21,10 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recordflow.sources.key_ranges import RANGE_ROWS, KeyRange, write_changed
+
 MARKER = "_COMMITTED"
+RANGES = "key_ranges.parquet"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -59,7 +66,20 @@ def read_store(spark: SparkSession, store: str, names: Iterable[str]) -> dict[st
     folder = current_version(spark, store)
     if folder is None:
         return None
-    return {n: spark.read.parquet(f"{folder}/{n}.parquet") for n in names}
+    ranges, base = _key_ranges(spark, folder), store.rstrip("/")
+    return {n: spark.read.parquet(*([f"{base}/{r.path}" for r in ranges.get(n, [])] or [f"{folder}/{n}.parquet"]))
+            for n in names}
+
+
+def _key_ranges(spark: SparkSession, folder: str | None) -> dict[str, list[KeyRange]]:
+    """The key ranges of a version's tables; tables written whole have none."""
+    found: dict[str, list[KeyRange]] = {}
+    if folder is not None:
+        fs, path, _ = _fs(spark, f"{folder}/{RANGES}")
+        if fs.exists(path):
+            for row in spark.read.parquet(f"{folder}/{RANGES}").collect():  # one row per range
+                found.setdefault(row.table_name, []).append(KeyRange(row.low, row.digest, row.path))
+    return found
 
 
 def write_parquet_all(frames: dict[str, DataFrame]) -> None:
@@ -81,17 +101,31 @@ def write_parquet_all(frames: dict[str, DataFrame]) -> None:
 
 def write_version(spark: SparkSession, store: str, tables: dict[str, DataFrame],
                   order: Iterable[Iterable[str]], tag: str | None = None,
-                  extra: dict[str, DataFrame] | None = None) -> str:
+                  extra: dict[str, DataFrame] | None = None, keys: dict[str, str] | None = None,
+                  range_rows: int = RANGE_ROWS) -> str:
     """Write all tables, level by level in ``order``, into a new version, then commit it.
 
     ``tag`` is recorded in the commit marker (for example the stream batch that
-    produced the version); ``extra`` tables are written alongside.
+    produced the version); ``extra`` tables are written alongside.  ``keys`` names the
+    key column of tables to keep in key ranges of about ``range_rows`` rows, of which
+    only those that differ from the current version are written.
     """
     existing = _versions(spark, store)
     number = (existing[-1][0] + 1) if existing else 1
-    folder = _folder(store, number)
+    folder, keys = _folder(store, number), keys or {}
+    known = _key_ranges(spark, current_version(spark, store)) if keys else {}
+    ranges: list[tuple] = []
     for level in order:
-        write_parquet_all({f"{folder}/{name}.parquet": tables[name] for name in level})
+        level = list(level)
+        write_parquet_all({f"{folder}/{name}.parquet": tables[name] for name in level if name not in keys})
+        keyed = [name for name in level if name in keys]
+        with ThreadPoolExecutor(max_workers=max(1, len(keyed))) as pool:
+            written = pool.map(lambda name: write_changed(tables[name], keys[name], store.rstrip("/"), f"v{number:08d}/{name}.parquet",
+                                                          known.get(name, []), range_rows), keyed)
+            ranges += [(name, *r) for name, own in zip(keyed, written) for r in own]
+    if ranges:
+        (spark.createDataFrame(ranges, "table_name string, low bigint, digest string, path string").coalesce(1)
+         .write.parquet(f"{folder}/{RANGES}"))
     write_parquet_all({f"{folder}/{name}.parquet": df for name, df in (extra or {}).items()})
     fs, _, jvm = _fs(spark, folder)
     stream = fs.create(jvm.org.apache.hadoop.fs.Path(folder, MARKER), False)

@@ -4,6 +4,7 @@ Each micro-batch of the write log is applied to the store's current tables as if
 request at a time, in ``seq`` order.  Requests that arrive in order thus leave the same
 tables however they fall into micro-batches.  The result is committed as one new store
 version tagged with the query and micro-batch id, together with the request statuses.
+Key ranges of a table that no request has changed keep their files.
 ``foreachBatch`` may re-deliver a batch after a failure; a batch whose tag is
 already the current version is skipped, so no request is applied twice.
 """
@@ -33,7 +34,8 @@ def apply_change_batch(batch: DataFrame, store: str, tag: str, model: Model = RE
     # One request per seq, however often it was delivered.
     done = replay_requests(model, tables, validate_bodies(batch.dropDuplicates(["seq"]), model))
     statuses = done.statuses.select("seq", "resource", F.col("id").alias("target_id"), "status", F.lit(tag).alias("batch"))
-    write_version(spark, store, done.tables(), model.load_order(), tag=tag, extra={STATUS_TABLE: statuses})
+    write_version(spark, store, done.tables(), model.load_order(), tag=tag, extra={STATUS_TABLE: statuses},
+                  keys=model.keys())
 
 
 def change_stream_apply(stream: DataFrame, store: str, checkpoint: str, model: Model = RESOURCES,
