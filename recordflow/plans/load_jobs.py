@@ -6,14 +6,17 @@ nothing, into a store under the session's work folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recordflow.functions.documents import decode_documents
-from recordflow.model import POSTS, RESOURCES, USERS
+from recordflow.model import POSTS, RESOURCES, SCHEMAS, USERS
 from recordflow.session import fresh_path
 from recordflow.sources import loader
 from recordflow.sources.json_files import export_json, read_json_collection, read_json_lines
+from recordflow.sources.sql_dump import read_sql_dump
 from recordflow.sources.store import read_store, write_version
 from recordflow.sources.tables import scan_table
 
@@ -31,6 +34,7 @@ USER_DOCUMENT_FIELDS = {
 #: Columns of a loaded record dump: those of all six tables.
 DUMP_COLUMNS = ("id", "userId", "postId", "albumId", "name", "username", "email", "phone", "website",
                 "address", "company", "title", "body", "url", "thumbnailUrl", "completed")
+SETTING_COLUMNS = ("key", "value", "description", "updated_at")
 
 
 def source_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -68,11 +72,23 @@ def load_record_dump(spark: SparkSession, dump: str, store: str | None = None) -
     store = store or fresh_path(spark, "store")
     write_version(spark, store, {n: read_json_lines(spark, f"{dump}/{n}", s) for n, s in RESOURCES.tables.items()},
                   RESOURCES.load_order())
-    out = None
-    for name, df in read_store(spark, store, RESOURCES.tables).items():
-        part = df.withColumn("table_name", F.lit(name))
-        out = part if out is None else out.unionByName(part, allowMissingColumns=True)
-    return out.select("table_name", *DUMP_COLUMNS)
+    return _in_one(read_store(spark, store, RESOURCES.tables)).select("table_name", *DUMP_COLUMNS)
+
+
+def load_sql_dump(spark: SparkSession, dump: str, store: str | None = None) -> DataFrame:
+    """Load the six tables and the settings from an SQL text dump into a store.
+
+    Returns every loaded row with the columns of all seven tables.
+    """
+    store, names = store or fresh_path(spark, "store"), [*RESOURCES.tables, "settings"]
+    write_version(spark, store, read_sql_dump(spark, dump, {n: SCHEMAS[n] for n in names}), [names])
+    return _in_one(read_store(spark, store, names)).select("table_name", *DUMP_COLUMNS, *SETTING_COLUMNS)
+
+
+def _in_one(tables: dict[str, DataFrame]) -> DataFrame:
+    """All rows with their ``table_name``; columns that a table lacks are null."""
+    named = [df.withColumn("table_name", F.lit(name)) for name, df in tables.items()]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), named)
 
 
 def read_posts_collection(spark: SparkSession, path: str) -> DataFrame:

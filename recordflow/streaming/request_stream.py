@@ -1,9 +1,13 @@
 """Structured Streaming versions of the request-log jobs.
 
-Both jobs read the request log as a stream, drop repeated deliveries within
-the lateness bound (``dropDuplicatesWithinWatermark``) and append to a
-Parquet table through a checkpointed file sink, so a stopped job resumes
-from its saved progress without losing or repeating output.
+Both jobs read the request log as a stream and append to a Parquet table, and a
+stopped job resumes from its saved progress without losing or repeating output.
+
+The enrichment keeps no state: its output is kept by hour of the request, and each
+micro-batch leaves out requests that the hours it touches already hold.  So a repeated
+delivery is found however late it comes, and memory does not grow with the log.
+The limiter drops repeated deliveries within the lateness bound
+(``dropDuplicatesWithinWatermark``) and writes through a checkpointed file sink.
 
 The limiter keeps per-client state in ``transformWithStateInPandas``
 (RocksDB state store).  Rows reach it in arrival order, but decisions must
@@ -19,7 +23,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
@@ -29,6 +33,8 @@ from recordflow.operators.rate_limit import DECISION_COLUMNS, forgettable, new_s
 from recordflow.operators.request_log import enrich_requests
 
 ENRICHED_COLUMNS = ["request_id", "ts", "client", "path_norm", "cost", "limit", "metered"]
+ENRICHED_SCHEMA = ("request_id bigint, ts timestamp, client string, path_norm string, cost int, limit bigint, "
+                   "metered boolean, hour bigint")
 _US = 1_000_000
 
 _DECISION_SCHEMA = ("request_id long, client string, t_us long, count long, limit long, "
@@ -53,12 +59,34 @@ def enrich_request_stream(stream: DataFrame, output: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Continuously enrich the log with client, normalised path, cost, limit and metering.
 
-    Every request comes out once, however late it or a repeated delivery arrives.
+    Every request comes out once, however late it or a repeated delivery arrives.  Read
+    the result with :func:`read_enriched`.  A micro-batch that is delivered again after a
+    failure adds only what is missing.
     """
-    # No watermark: a late request is still a request.  The state holds one id per request.
-    rows = enrich_requests(stream.dropDuplicates(["request_id"]), policy, dedupe=False)
-    return _sink(rows.select(*ENRICHED_COLUMNS), output, checkpoint, "enrich_request_stream",
-                 available_now)
+    def append(batch: DataFrame, _: int) -> None:
+        rows = enrich_requests(batch.dropDuplicates(["request_id"]), policy, dedupe=False)
+        # Hours since 1970; requests without a time share the first.
+        hour = F.coalesce(F.floor(F.unix_micros("ts") / (3600 * _US)), F.lit(0)).alias("hour")
+        hours = [r.hour for r in batch.select(hour).distinct().collect()]  # as many as the batch spans
+        seen = _enriched(batch.sparkSession, output).where(F.col("hour").isin(hours)).select("hour", "request_id")
+        fresh = rows.select(*ENRICHED_COLUMNS, hour).join(seen, ["hour", "request_id"], "left_anti")
+        fresh.hint("rebalance", "hour").write.mode("append").partitionBy("hour").parquet(output)
+
+    # Creates the folder, so that the first batch can read it.
+    stream.sparkSession.createDataFrame([], ENRICHED_SCHEMA).write.mode("append").partitionBy("hour").parquet(output)
+    writer = stream.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint).queryName("enrich_request_stream")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()
+
+
+def _enriched(spark: SparkSession, output: str) -> DataFrame:
+    return spark.read.schema(ENRICHED_SCHEMA).parquet(output)
+
+
+def read_enriched(spark: SparkSession, output: str) -> DataFrame:
+    """The requests that :func:`enrich_request_stream` has written to ``output``."""
+    return _enriched(spark, output).select(*ENRICHED_COLUMNS)
 
 
 _LIMITER_STATE = ("count long, window_end long, violations long, forget_at long, "
