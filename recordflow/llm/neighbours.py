@@ -22,6 +22,8 @@ LINKS = 12
 BUILD_WIDTH = 64
 SEARCH_WIDTH = 128
 QUERY_ROWS = 1024
+#: Partitions per shard when graphs are built, so that few shards share one.
+SPREAD = 4
 
 
 class Graph:
@@ -151,7 +153,9 @@ def build_index(vectors: DataFrame, keep_ids: int, shard_rows: int = SHARD_ROWS)
              .withColumn("first", F.col("ids")[0]).checkpoint())
     sizes = nodes.groupBy("size").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
     dealt = nodes.join(sizes, "size").withColumn("shard", F.pmod(F.xxhash64("first"), F.col("shards")))
-    return dealt.select("size", "shard", "first", "ids", "vector").groupBy("size", "shard").applyInArrow(
+    # A fixed number of partitions: Spark would merge small ones, and build many graphs in one task.
+    tasks = SPREAD * (sizes.agg(F.sum("shards")).first()[0] or 1)
+    return dealt.select("size", "shard", "first", "ids", "vector").repartition(tasks, "size", "shard").groupBy("size", "shard").applyInArrow(
         build, "size bigint, shard bigint, ids array<array<bigint>>, vectors array<double>, starts array<bigint>, "
                "neighbours array<int>, entry int")
 
