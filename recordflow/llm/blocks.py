@@ -37,10 +37,15 @@ def cut_by_range(keys: np.ndarray, ranges: int) -> np.ndarray:
 
 
 def segments(block: int, ranges: int, keys: np.ndarray, **values: np.ndarray) -> pa.Table:
-    """Rows ``(block, part, keys, ...)``: the sorted keys, and their values, of each range."""
-    cuts = pa.array(cut_by_range(keys, ranges), pa.int32())
+    """Rows ``(block, part, keys, ...)``: the sorted keys, and their values, of each range that has any.
+
+    So a block never sends more rows than it has keys, however many ranges there are.
+    """
+    parts = keys // np.uint64(-(-(1 << 64) // ranges)) if ranges > 1 else np.zeros(len(keys), np.uint64)
+    starts = np.flatnonzero(np.concatenate([[True], parts[1:] != parts[:-1]])[:len(keys)])
+    cuts = pa.array(np.append(starts, len(keys)), pa.int32())
     columns = {"keys": keys.view(np.int64)} | values
-    return pa.table({"block": np.full(ranges, block), "part": np.arange(ranges)}
+    return pa.table({"block": np.full(len(starts), block), "part": parts[starts].astype(np.int64)}
                     | {name: pa.ListArray.from_arrays(cuts, pa.array(own)) for name, own in columns.items()})
 
 
