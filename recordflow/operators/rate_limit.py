@@ -55,6 +55,9 @@ _STATE_COLUMNS = ("count", "limit", "remaining", "reset", "retry_after", "tier")
 #: Passes that follow a client from one partition to the next before its windows are linked.
 PLAIN_PASSES = 3
 
+#: Rows that a partition of the ordered log should hold; linking windows takes a partition's rows into memory.
+PARTITION_ROWS = 500_000
+
 
 #: Limiter state: [count, window_end, violations, forget_at, blocked_until, window_start];
 #: times are epoch microseconds or None.
@@ -263,7 +266,6 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
     passes.  The result is exact whatever the number of passes.
     """
     spark = rows.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
     wcol = window_ms if window_ms is not None else F.lit(policy.window_ms)
     prepared = rows.select(
         "request_id", "client", F.unix_micros(F.col("ts")).alias("__t"),
@@ -274,6 +276,7 @@ def run_fold(rows: DataFrame, mode: str, policy: RatePolicy = RatePolicy(),
     # the partitions written.
     work_dir(spark)
     prepared = prepared.persist(StorageLevel.DISK_ONLY)
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions", "200")), -(-prepared.count() // PARTITION_ROWS))
     ordered = (prepared.repartitionByRange(n, "client", "__t", "request_id")
                .sortWithinPartitions("client", "__t", "request_id").checkpoint())
     prepared.unpersist()

@@ -7,8 +7,9 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from recordflow.operators import request_log
+from recordflow.operators import rate_limit, request_log
 from recordflow.plans import traffic as T
 from tests import brute
 
@@ -278,3 +279,14 @@ def test_blocked_requests_have_nothing_remaining(spark):
     got = rate_limit.rate_limit_decisions(rows).orderBy("request_id").collect()
     start = int(at.timestamp())
     assert [(r["count"], r.limit, r.remaining, r.reset - start, r.retry_after, r.limited) for r in got] == expected
+
+
+def test_limiter_partitions_grow_with_the_log(spark, monkeypatch):
+    """A partition may be held in memory, so its size must not follow the log's."""
+    monkeypatch.setattr(rate_limit, "PARTITION_ROWS", 100)
+    rows = spark.range(2000).select(F.col("id").alias("request_id"), F.lit("10.0.0.1").alias("client"),
+                                    F.timestamp_seconds("id").alias("ts"), F.lit(5).alias("limit"))
+    decided = rate_limit.run_fold(rows, "memory")
+    sizes = decided.groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in sizes) == 2000
+    assert max(r["count"] for r in sizes) <= 400
