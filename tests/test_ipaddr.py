@@ -60,3 +60,10 @@ def test_normalize(spark):
                                 ("ABCD::1",)], "a string")
     got = [r.n for r in df.select(ipaddr.normalize_ip("a").alias("n")).collect()]
     assert got == ["unknown", "unknown", "unknown", "10.0.0.1", "::ffff:10.0.0.1", "abcd::1"]
+
+
+def test_network_check_computes_an_address_once(spark):
+    """Copies of the address expression would make code that is too large to be compiled."""
+    address = F.concat(F.lit("::ffff:"), F.col("id").cast("string"))
+    checked = spark.range(1).select(ipaddr.is_trusted(address, ("127.0.0.1", "203.0.113.0/24", "2001:db8::/33")).alias("inside"))
+    assert checked._jdf.queryExecution().optimizedPlan().toString().count("concat(::ffff:") <= 3
