@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from recordflow.model import Model, TableSpec
 from recordflow.operators.ranking import dense_positions
 from recordflow.operators.validate import present, value
-from recordflow.session import work_dir
+from recordflow.session import fresh_path, work_dir
+from recordflow.sources.tables import save_table
 
 
 def _typed(spec: TableSpec, name: str, absent_default: bool) -> Column:
@@ -32,11 +33,13 @@ def _typed(spec: TableSpec, name: str, absent_default: bool) -> Column:
     return col
 
 
-def _parent_keys(model: Model, tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame | None:
-    rel = model.parent_of(spec.name)
-    if rel is None:
-        return None
-    return tables[rel.parent].select(F.col(rel.parent_key).alias("__parent")).distinct()
+def _named(table: DataFrame, column: str, rows: DataFrame, claim: str) -> DataFrame:
+    """Rows of ``table`` whose ``column`` has a value that some ``claim`` of ``rows`` names.
+
+    Requests are few beside the table, so later joins with these need no memory for all its keys.
+    """
+    wanted = rows.where(F.col(claim).isNotNull()).select(F.col(claim).alias("__wanted")).distinct()
+    return table.join(wanted, F.col(column) == F.col("__wanted"), "left_semi")
 
 
 def _fk_ok(rows: DataFrame, model: Model, tables: dict[str, DataFrame], spec: TableSpec) -> DataFrame:
@@ -44,8 +47,9 @@ def _fk_ok(rows: DataFrame, model: Model, tables: dict[str, DataFrame], spec: Ta
     rel = model.parent_of(spec.name)
     if rel is None:
         return rows.withColumn("__fk_ok", F.lit(True))
-    parents = _parent_keys(model, tables, spec).withColumn("__hit", F.lit(True))
-    joined = rows.join(parents, rows[rel.foreign_key] == parents["__parent"], "left")
+    parents = (_named(tables[rel.parent].select(rel.parent_key), rel.parent_key, rows, rel.foreign_key)
+               .select(F.col(rel.parent_key).alias("__parent")).distinct().withColumn("__hit", F.lit(True)))
+    joined = rows.join(parents, F.col(rel.foreign_key) == F.col("__parent"), "left")
     return joined.withColumn("__fk_ok", F.col(rel.foreign_key).isNull() | F.col("__hit").isNotNull()) \
         .drop("__parent", "__hit")
 
@@ -58,10 +62,10 @@ def _claims_taken(rows: DataFrame, table: DataFrame, keys: Sequence[tuple[str, s
     taken = F.lit(False)
     out = rows
     for i, (claim, column) in enumerate(keys):
-        held = (table.where(F.col(column).isNotNull())
+        held = (_named(table.select(column), column, rows, claim)
                 .select(F.col(column).alias(f"__held{i}")).distinct()
                 .withColumn(f"__hit{i}", F.lit(True)))
-        out = out.join(held, out[claim] == held[f"__held{i}"], "left").drop(f"__held{i}")
+        out = out.join(held, F.col(claim) == F.col(f"__held{i}"), "left").drop(f"__held{i}")
         taken = taken | F.coalesce(F.col(f"__hit{i}"), F.lit(False))
     return out.withColumn("__taken", taken).drop(*[f"__hit{i}" for i in range(len(keys))])
 
@@ -192,17 +196,18 @@ def insert_rows(model: Model, tables: dict[str, DataFrame], accepted: DataFrame,
 
 
 def _found(rows: DataFrame, table: DataFrame, key: str, target: str = "target_id") -> DataFrame:
-    ids = table.select(F.col(key).alias("__fid")).distinct().withColumn("__found", F.lit(True))
-    out = rows.join(ids, rows[target] == ids["__fid"], "left").drop("__fid")
+    ids = (_named(table.select(key), key, rows, target).select(F.col(key).alias("__fid")).distinct()
+           .withColumn("__found", F.lit(True)))
+    out = rows.join(ids, F.col(target) == F.col("__fid"), "left").drop("__fid")
     return out.withColumn("__found", F.coalesce(F.col("__found"), F.lit(False)))
 
 
 def _username_held_elsewhere(rows: DataFrame, table: DataFrame, spec: TableSpec, column: str,
                              target: str = "target_id") -> DataFrame:
     """Add ``__held``: another row (different key) of the table holds the value."""
-    held = (table.where(F.col(column).isNotNull())
+    held = (_named(table.select(column, spec.key), column, rows, column)
             .select(F.col(column).alias("__hv"), F.col(spec.key).alias("__hid")))
-    hits = rows.join(held, (rows[column] == held["__hv"]) & (rows[target] != held["__hid"]),
+    hits = rows.join(held, (F.col(column) == F.col("__hv")) & (F.col(target) != F.col("__hid")),
                      "left_semi").select("seq").withColumn("__held", F.lit(True))
     out = rows.join(hits, "seq", "left")
     return out.withColumn("__held", F.coalesce(F.col("__held"), F.lit(False)))
@@ -255,6 +260,10 @@ def replace_rows(model: Model, tables: dict[str, DataFrame], accepted: DataFrame
                   .when(held | F.col("__beaten"), F.lit("conflict"))
                   .otherwise(F.lit("replaced")))
         rows = rows.withColumn("status", status)
+        # Decided once, for the statuses and the new table; a written table has its true size,
+        # so Spark needn't shuffle and sort the old table to leave out few rows.
+        rows = save_table(rows.select("seq", "target_id", "status", *spec.columns),
+                          fresh_path(accepted.sparkSession, f"replaced-{name}"))
         new_rows = rows.where(F.col("status") == "replaced").select(*spec.columns)
         new_tables[name] = _replace_by(tables[name], new_rows, key)
         statuses.append(rows.select("seq", F.lit(name).alias("resource"), "target_id", "status"))

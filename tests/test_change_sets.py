@@ -8,7 +8,9 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from recordflow.model import RESOURCES
+from recordflow.model import CHANGES_SCHEMA, RESOURCES
+from recordflow.operators.changes import replace_rows
+from recordflow.operators.validate import validate_bodies
 from recordflow.plans import change_jobs as C
 from tests.test_change_validation import expected as expected_reason
 
@@ -192,3 +194,21 @@ def test_first_claims_chain(spark):
          (6, 100, None)], "seq bigint, __id bigint, username string")
     won = sorted(r.seq for r in first_claims(rows, ["__id", "username"]).collect())
     assert won == [1, 3, 5]
+
+
+def test_few_replacements_neither_sort_nor_shuffle_a_large_table(spark):
+    tables = {name: spark.createDataFrame([], spec.schema) for name, spec in RESOURCES.tables.items()}
+    tables["posts"] = spark.range(1, 1_000_001).selectExpr("id", "CAST(NULL AS BIGINT) AS userId", "'old' AS title", "'old' AS body")
+    log = [(1, None, "posts", "PUT", 5, '{"title": "new"}'), (2, None, "posts", "PUT", 1_000_001, "{}")]
+    accepted = validate_bodies(spark.createDataFrame(log, CHANGES_SCHEMA), RESOURCES)
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "1m")  # smaller than the posts
+    try:
+        new, statuses = replace_rows(RESOURCES, tables, accepted)
+        plan = new["posts"]._jdf.queryExecution().executedPlan().toString()
+        assert {(r.seq, r.status) for r in statuses.collect()} == {(1, "replaced"), (2, "not_found")}
+        assert [tuple(r) for r in new["posts"].where("title <> 'old' OR title IS NULL").collect()] == [(5, None, "new", None)]
+    finally:
+        spark.conf.set(threshold, before)
+    assert "SortMergeJoin" not in plan and "Exchange hashpartitioning" not in plan
