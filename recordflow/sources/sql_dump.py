@@ -8,7 +8,11 @@ so quotes are counted per part of a file first, and a large file is still read i
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
@@ -21,23 +25,52 @@ _INSERT = r"^\s*INSERT\s+INTO\s+[`\"]?(\w+)[`\"]?\s+VALUES\s*\("
 _VALUE = r"'[^']*+(?:''[^']*+)*+'|[^\s,()';]++"
 
 
+def _follow_quotes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to lines in file order whether each ``ends`` a statement, and is one ``alone``.
+
+    The first line of a block never counts as alone, as the line before it is not known.
+    """
+    place, quoted, ended = None, False, False
+    for batch in batches:
+        places, inside, odd, closing = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("place", "inside", "odd", "closing"))
+        ends, alone = np.zeros(len(odd), bool), np.zeros(len(odd), bool)
+        bounds = [0, *(np.flatnonzero(np.diff(places)) + 1), len(odd)]
+        for own in (slice(a, b) for a, b in zip(bounds, bounds[1:]) if a < b):
+            if places[own.start] != place:
+                place, quoted, ended = places[own.start], inside[own.start], False
+            after = np.logical_xor.accumulate(odd[own]) ^ quoted
+            ends[own] = closing[own] & ~after
+            alone[own] = np.append(ended, ends[own][:-1]) & ends[own]
+            quoted, ended = after[-1], ends[own][-1]
+        yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("file", "block", "line", "value")), pa.array(ends.astype("int32")),
+                                          pa.array(alone)], names=["file", "block", "line", "value", "ends", "alone"])
+
+
 def read_statements(spark: SparkSession, path: str) -> DataFrame:
     """One row ``statement`` for each statement of a dump, as written.
 
     Comments must not hold single quotes.
     """
-    block = F.col("_metadata.file_block_start")
     lines = spark.read.option("lineSep", "\n").text(path).select(
-        F.col("_metadata.file_path").alias("file"), block.alias("block"), "value",
-        F.struct(block.alias("block"), F.monotonically_increasing_id().alias("line")).alias("place"))
-    lines = lines.withColumn("quotes", F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit(""))))
-    lines = look_around(lines, ["file"], "place", F.col("block"), before={"quoted": ("sum", F.col("quotes"))})
-    outside = (F.coalesce("quoted", F.lit(0)) + F.col("quotes")) % 2 == 0
-    lines = lines.withColumn("ends", (outside & F.col("value").rlike(r";\s*\z")).cast("int"))
-    lines = look_around(lines, ["file"], "place", F.col("block"), before={"number": ("sum", F.col("ends"))})
+        F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("line"), "value",
+        ((F.length("value") - F.length(F.replace("value", F.lit("'"), F.lit("")))) % 2 == 1).alias("odd"))
+    # One row per block of a file: whether it starts inside quoted text.
+    blocks = lines.groupBy("file", "block").agg(F.sum(F.col("odd").cast("int")).alias("quotes"))
+    earlier = Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocks.select("file", "block", (F.coalesce(F.sum("quotes").over(earlier), F.lit(0)) % 2 == 1).alias("inside"))
+    lines = lines.join(F.broadcast(blocks), ["file", "block"]).withColumns({
+        "closing": F.col("value").rlike(r";\s*\z"), "place": F.xxhash64("file", "block")}).mapInArrow(
+        _follow_quotes, "file string, block bigint, line bigint, value string, ends int, alone boolean")
+
+    # Only statements over several lines have to be put together.
+    parts = save_table(lines.where("NOT alone").drop("alone"), fresh_path(spark, "sql-lines"))
+    parts = parts.withColumn("place", F.struct("block", "line"))
+    parts = look_around(parts, ["file"], "place", F.col("block"), before={"number": ("sum", F.col("ends"))})
     own = F.array_sort(F.collect_list(F.struct("place", "value")))
-    return (lines.groupBy("file", F.coalesce("number", F.lit(0)).alias("number"))
-            .agg(F.array_join(F.transform(own, lambda line: line["value"]), "\n").alias("statement")).select("statement"))
+    joined = (parts.groupBy("file", F.coalesce("number", F.lit(0)).alias("number"))
+              .agg(F.array_join(F.transform(own, lambda line: line["value"]), "\n").alias("statement")).select("statement"))
+    return lines.where("alone").select(F.col("value").alias("statement")).unionByName(joined)
 
 
 def _typed(value: Column, kind) -> Column:

@@ -8,8 +8,9 @@ import os
 import pytest
 
 from recordflow.model import REQUESTS_SCHEMA, RESOURCES, SCHEMAS
+from recordflow.session import work_dir
 from recordflow.sources.merging import merge_stores
-from recordflow.sources.sql_dump import read_sql_dump
+from recordflow.sources.sql_dump import read_sql_dump, read_statements
 from recordflow.sources.store import read_store
 from recordflow.streaming import request_stream
 from tests.test_loads import _clean_tables
@@ -82,3 +83,16 @@ def test_late_requests_and_deliveries_are_enriched_once(spark, scratch):
     assert arrive((1, 0), (1, 0), (2, 100)) == [(1, "/posts"), (2, "/posts")]
     # Days behind: a new request counts, a repeated delivery does not.
     assert arrive((3, 0), (1, 0), (2, 100)) == [(1, "/posts"), (2, "/posts"), (3, "/posts")]
+
+
+def test_statements_on_one_line_are_not_shuffled(spark, scratch):
+    dump = os.path.join(scratch, "lines.sql")
+    with open(dump, "w", encoding="utf-8") as fh:
+        fh.write("".join(f"INSERT INTO albums VALUES({i},1,'title {i}');\n" for i in range(1000)))
+        fh.write("INSERT INTO albums VALUES(1000,1,'two\nlines');\n")
+    statements = read_statements(spark, dump)
+    assert statements.count() == 1001
+    kept = [d for d in os.listdir(work_dir(spark).removeprefix("file:")) if d.startswith("sql-lines")]
+    newest = max(kept, key=lambda d: os.path.getmtime(os.path.join(work_dir(spark).removeprefix("file:"), d)))
+    # The first line of the file, and the statement over two lines.
+    assert spark.read.parquet(f"{work_dir(spark)}/{newest}").count() == 3
