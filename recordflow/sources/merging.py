@@ -47,7 +47,8 @@ def merge_stores(spark: SparkSession, model: Model, first: dict[str, DataFrame],
     folder, merged, moved, report = fresh_path(spark, "merged-rows"), {}, {}, None
     for name in (name for level in model.load_order() for name in level):
         spec, relation = model.spec(name), model.parent_of(name)
-        own = first[name].select(*spec.columns).distinct()
+        # Written, as the store reads the merged tables several times.
+        own = save_table(first[name].select(*spec.columns).distinct(), f"{folder}/{name}-first.parquet")
         rows = second[name].select(*spec.columns).distinct().withColumn("matched", F.lit(None).cast("bigint"))
         if relation is not None:
             rows = _follow_parent(rows, moved[relation.parent], relation.foreign_key)

@@ -9,6 +9,7 @@ import pytest
 
 from recordflow.model import REQUESTS_SCHEMA, RESOURCES, SCHEMAS
 from recordflow.session import work_dir
+from recordflow.sources import merging
 from recordflow.sources.merging import merge_stores
 from recordflow.sources.sql_dump import read_sql_dump, read_statements
 from recordflow.sources.store import read_store
@@ -96,3 +97,15 @@ def test_statements_on_one_line_are_not_shuffled(spark, scratch):
     newest = max(kept, key=lambda d: os.path.getmtime(os.path.join(work_dir(spark).removeprefix("file:"), d)))
     # The first line of the file, and the statement over two lines.
     assert spark.read.parquet(f"{work_dir(spark)}/{newest}").count() == 3
+
+
+def test_merged_tables_are_read_without_a_shuffle(spark, scratch, monkeypatch):
+    """Writing a version reads each table several times."""
+    plans = []
+
+    def keep_plans(spark, store, tables, *_, **__):
+        plans.extend(df._jdf.queryExecution().executedPlan().toString() for df in tables.values())
+
+    monkeypatch.setattr(merging, "write_version", keep_plans)
+    merge_stores(spark, RESOURCES, _clean_tables(spark), _clean_tables(spark), os.path.join(scratch, "unused"))
+    assert len(plans) == 6 and not any("Exchange" in plan for plan in plans)
